@@ -48,6 +48,14 @@ def payload_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
+def json_object_text(text: Column) -> Column:
+    """Text that starts with '{' and ends with '}', ignoring JSON white space around it.
+
+    Together with a successful parse this rejects prose before or after an object.
+    """
+    return text.rlike(r"^[ \t\n\r]*\{") & text.rlike(r"\}[ \t\n\r]*$")
+
+
 def decode_payload(envelopes: DataFrame) -> DataFrame:
     """Message bytes to text, keeping topic and the ordering columns; the key is dropped."""
     return envelopes.select(
@@ -86,7 +94,7 @@ def classify_messages(envelopes: DataFrame) -> DataFrame:
         {"payload": text, "_v": F.try_parse_json(text), "_empty": empty}
     )
     v = F.col("_v")
-    is_object = F.col("payload").rlike(r"^[ \t\n\r]*\{") & v.isNotNull()
+    is_object = json_object_text(F.col("payload")) & v.isNotNull()
     # One flat array of per-field checks keeps the generated code shallow.
     field_checks = F.array(*[_field_ok(v, name) for name in WIRE_FIELDS])
     shapes_ok = is_object & ~F.array_contains(field_checks, False)
@@ -99,8 +107,12 @@ def classify_messages(envelopes: DataFrame) -> DataFrame:
     missing = F.lit(False)
     for k in KEY_COLUMNS:
         missing = missing | F.col(k).isNull() | (F.col(k) == "")
+    # Filters on the reason would otherwise be rewritten into copies of the whole parse and
+    # shape check; a (never true) partition-id test marks the reason non-deterministic, which
+    # keeps the optimizer from pushing such filters below this projection.
     reason = (
-        F.when(F.col("_empty"), F.lit(EMPTY_PAYLOAD))
+        F.when(F.spark_partition_id() < 0, F.lit(None).cast("string"))
+        .when(F.col("_empty"), F.lit(EMPTY_PAYLOAD))
         .when(~F.col("_wf"), F.lit(MALFORMED_JSON))
         .when(missing, F.lit(MISSING_KEY))
     )
