@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from estatemill.operators.messages import encode_listings, message_key
 from estatemill.schema import ENVELOPE_SCHEMA, LISTING_TOPIC
+from estatemill.sources.tables import stream_path
 
 
 def listing_envelopes_of(
@@ -90,4 +91,4 @@ def read_listing_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    return reader.load(source).filter(F.col("topic") == topic)
+    return reader.load(stream_path(spark, source)).filter(F.col("topic") == topic)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatemill.schema import PAGE_SCHEMA
+from estatemill.sources.tables import stream_path
 
 
 def read_pages(
@@ -26,7 +27,7 @@ def read_pages(
         reader = spark.readStream.schema(PAGE_SCHEMA).format(fmt)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        df = reader.load(path)
+        df = reader.load(stream_path(spark, path))
     else:
         df = spark.read.schema(PAGE_SCHEMA).format(fmt).load(path)
     if kind is not None:

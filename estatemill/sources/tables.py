@@ -42,3 +42,18 @@ def work_dir(spark: SparkSession, explicit: str | None = None) -> str:
 def fresh_dir(spark: SparkSession, purpose: str, base: str | None = None) -> str:
     """A new, unused folder under the work folder, named for ``purpose``."""
     return f"{work_dir(spark, base)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream can watch: folders as they are, a single file as a one-file glob.
+
+    File streams watch folders; a dataset stored as one file is matched through a glob that
+    names only that file, so the same code streams both layouts.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        trimmed = path.rstrip("/")
+        return f"{trimmed[:-1]}[{trimmed[-1]}]"
+    return path
