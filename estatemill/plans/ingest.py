@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from estatemill.functions.casting import type_listing
 from estatemill.functions.cleaning import cleaned_wire_columns
-from estatemill.operators.extract import attach_details, detail_records, latest_search_cards
+from estatemill.operators.extract import attach_details, card_rows, detail_records, latest_fetch, with_links
+from estatemill.operators.pages import extract_pages
 from estatemill.operators.profile import DEFAULT_PROFILE, SiteProfile
 from estatemill.operators.upsert import latest_per_key
 from estatemill.schema import KEY_COLUMNS, SECTIONS, TABLE_FIELDS, WIRE_FIELDS
@@ -55,8 +56,21 @@ def page_outcomes(
     card fields, ``href``, ``link``, detail section flags, compacted ``photos``, the 14 raw
     section fields and ``reject_reason`` (NULL when accepted).
     """
-    cards = latest_search_cards(pages, crawl_runs, profile)
-    details = detail_records(pages, field_labels, profile)
+    return outcomes_from_records(
+        search_card_records(pages, profile), detail_records(pages, field_labels, profile), crawl_runs
+    )
+
+
+def search_card_records(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Parsed search pages: page key and the array of cards, one row per fetch."""
+    search = pages.filter(F.col("kind") == "search").select("crawl_id", "url", "fetched_at", "html")
+    return extract_pages(search, profile).select("crawl_id", "url", "fetched_at", "cards")
+
+
+def outcomes_from_records(search_records: DataFrame, details: DataFrame, crawl_runs: DataFrame) -> DataFrame:
+    """Outcomes from already parsed search and detail records (see :func:`page_outcomes`)."""
+    latest = latest_fetch(search_records, ["crawl_id", "url"])
+    cards = with_links(card_rows(latest), crawl_runs)
     attached = attach_details(cards, details)
     return attached.withColumn("reject_reason", page_reject_reason())
 
@@ -172,3 +186,8 @@ def field_fill(listings: DataFrame) -> DataFrame:
 
 def field_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_fill(ingest_crawl_pages(spark, data_dir))
+
+
+def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per crawl with a counted search page: cards seen, accepted, photo-less and rejected."""
+    return ingest_metrics_of(page_outcomes(*load_page_inputs(spark, data_dir)))

@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatemill.schema import TABLE_SCHEMAS
+from estatemill.schema import PROPERTY_SCHEMA, TABLE_COLUMNS, TABLE_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -57,3 +57,23 @@ def stream_path(spark: SparkSession, path: str) -> str:
         trimmed = path.rstrip("/")
         return f"{trimmed[:-1]}[{trimmed[-1]}]"
     return path
+
+
+def ensure_property_table(spark: SparkSession, name: str, location: str | None = None) -> DataFrame:
+    """Create the property namespace and table if absent; an existing table is left untouched.
+
+    ``name`` is ``namespace.table``.  With ``location`` the table is external and reads
+    whatever is stored there; otherwise it is a managed, initially empty Parquet table.
+    Running it twice changes nothing.
+    """
+    namespace, _, table = name.rpartition(".")
+    if namespace:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=location, source="parquet", schema=PROPERTY_SCHEMA)
+    return spark.table(name).select(*TABLE_COLUMNS)
+
+
+def ensure_stored_property_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table of ``data_dir`` registered in the catalog (created if absent)."""
+    return ensure_property_table(spark, "listings.properties_current", table_path(data_dir, "properties_current"))

@@ -162,3 +162,17 @@ def stream_price_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = loaded_store(spark, data_dir, with_stored_table=False)
     return price_changes_of(store.changes())
+
+
+def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page ingestion run as a stream over the captured pages; the accepted listings."""
+    from estatemill.streaming.pages import stream_ingest_pages as run
+
+    return run(
+        spark,
+        table_path(data_dir, "crawl_pages"),
+        read_table(spark, data_dir, "crawl_runs"),
+        read_table(spark, data_dir, "field_labels"),
+        fresh_dir(spark, "page-store"),
+        fresh_dir(spark, "checkpoint"),
+    )
