@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatemill.functions.casting import type_listing
+from estatemill.sources.tables import spread
 from estatemill.schema import (
     KEY_COLUMNS,
     LISTING_TOPIC,
@@ -88,6 +89,7 @@ def classify_messages(envelopes: DataFrame) -> DataFrame:
     of the wire shapes, invalid UTF-8 included) and ``missing_key`` (APN or county absent, null
     or '').  JSON keys are case-sensitive and unknown keys are ignored.
     """
+    envelopes = envelopes if envelopes.isStreaming else spread(envelopes)
     text = payload_text(F.col("value"))
     empty = F.col("value").isNull() | (F.length(F.col("value")) == 0)
     parsed = envelopes.withColumns(

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from estatemill.operators.html_tree import Element, inner_html, parse_html
 from estatemill.operators.profile import DEFAULT_PROFILE, SiteProfile
 from estatemill.schema import SECTIONS
+from estatemill.sources.tables import spread
 
 CONTAINERS = ["results", "gallery"] + SECTIONS
 
@@ -165,8 +166,7 @@ def extract_pages(
             )
 
     ship_by_value()
-    spread = _spread(pages)
-    return spread.mapInArrow(run, f"{keep_ddl}, {extra_ddl}")
+    return spread(pages).mapInArrow(run, f"{keep_ddl}, {extra_ddl}")
 
 
 def ship_by_value() -> None:
@@ -179,18 +179,6 @@ def ship_by_value() -> None:
     cloudpickle.register_pickle_by_value(estatemill)
 
 
-def _spread(pages: DataFrame) -> DataFrame:
-    """Give the parse at least one task per core when the scan yields fewer splits.
-
-    Large inputs already arrive in many file splits and are left alone; a small input stored as
-    one row group would otherwise be parsed on a single core.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
-
-
 def first_pair_value(pairs: str, labels: list[str]):
     """Value of the first pair whose trimmed, lower-cased label is in ``labels``, else ''."""
     wanted = F.array(*[F.lit(l) for l in labels]) if labels else F.array().cast("array<string>")
