@@ -189,5 +189,14 @@ def field_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per crawl with a counted search page: cards seen, accepted, photo-less and rejected."""
-    return ingest_metrics_of(page_outcomes(*load_page_inputs(spark, data_dir)))
+    """Per crawl with a counted search page: cards seen, accepted, photo-less and rejected.
+
+    A crawl whose search pages hold no cards still appears, with zeros.
+    """
+    pages, runs, labels = load_page_inputs(spark, data_dir)
+    crawls = pages.filter(F.col("kind") == "search").select("crawl_id").distinct()
+    counts = ingest_metrics_of(page_outcomes(pages, runs, labels))
+    cols = ["seen", "accepted", "no_photos", "rejected"]
+    return crawls.join(counts, "crawl_id", "left").select(
+        "crawl_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols]
+    )
