@@ -164,22 +164,60 @@ def attach_details(cards: DataFrame, details: DataFrame) -> DataFrame:
 
     ``details`` holds one row per detail fetch with non-NULL html (``crawl_id``, ``url``,
     ``fetched_at`` and any extracted columns).  The latest fetch per (crawl, url) is taken
-    first, so a card never fans out; its time becomes ``detail_fetched_at``.  Both sides grow
-    with the data, so no broadcast is forced; adaptive execution may still choose one.
+    first, so a card never fans out; its time becomes ``detail_fetched_at``.
     """
-    latest = latest_fetch(details, ["crawl_id", "url"]).withColumnRenamed("fetched_at", "detail_fetched_at")
+    return join_latest_details(cards, latest_fetch(details, ["crawl_id", "url"]))
+
+
+def join_latest_details(cards: DataFrame, latest: DataFrame) -> DataFrame:
+    """Left-join cards to detail records that are already one row per (crawl_id, url).
+
+    Both sides grow with the data, so no broadcast is forced; adaptive execution may still
+    choose one when a side turns out small at run time.
+    """
+    latest = latest.withColumnRenamed("fetched_at", "detail_fetched_at")
     cond = (F.col("c.crawl_id") == F.col("d.crawl_id")) & (F.col("c.link") == F.col("d.url"))
     joined = cards.alias("c").join(latest.alias("d"), cond, "left")
     detail_cols = [c for c in latest.columns if c not in ("crawl_id", "url")]
     return joined.select("c.*", *[F.col(f"d.{c}") for c in detail_cols])
 
 
-def latest_search_cards(pages: DataFrame, crawl_runs: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Cards of each search url's latest fetch in its crawl, with links resolved."""
-    search = pages.filter(F.col("kind") == "search").select(*PAGE_KEY, "html")
-    parsed = extract_pages(search, profile).select(*PAGE_KEY, "cards")
-    latest = latest_fetch(parsed, ["crawl_id", "url"])
-    return with_links(card_rows(latest), crawl_runs)
+def page_records(pages: DataFrame, field_labels: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Every search fetch and every detail fetch with html, parsed once, as one table.
+
+    Columns: ``crawl_id, kind, url, fetched_at``, the search page's ``cards``, the detail
+    page's section flags, compacted ``photos`` and 14 raw section fields.  Reading both kinds
+    in one scan and one parse means the page table, the largest input, is read only once.
+    """
+    rules = label_rules(field_labels)
+    wanted = pages.filter((F.col("kind") == "search") | ((F.col("kind") == "detail") & F.col("html").isNotNull()))
+    parsed = extract_pages(wanted.select("crawl_id", "kind", "url", "fetched_at", "html"), profile)
+    cols = section_field_columns(rules)
+    return parsed.select(
+        "crawl_id",
+        "kind",
+        "url",
+        "fetched_at",
+        "cards",
+        *[F.col(f"has_{s}") for s in SECTIONS],
+        compact_photos_col("raw_photos").alias("photos"),
+        *[c.alias(f) for f, c in cols.items()],
+    )
+
+
+def cards_and_details(records: DataFrame, crawl_runs: DataFrame) -> DataFrame:
+    """Cards of each search url's latest fetch attached to the latest fetch of their detail page.
+
+    One reduction to the latest fetch per (crawl_id, kind, url) serves both kinds; the search
+    and detail branches then read the same shuffle output.
+    """
+    # The branches split on a copy of ``kind`` carried through the reduction: a filter on the
+    # grouping column itself would be pushed below it, giving each branch its own scan and parse.
+    latest = latest_fetch(records.withColumn("_kind", F.col("kind")), ["crawl_id", "kind", "url"])
+    search = latest.filter(F.col("_kind") == "search").select("crawl_id", "url", "fetched_at", "cards")
+    cards = with_links(card_rows(search), crawl_runs)
+    details = latest.filter(F.col("_kind") == "detail").drop("kind", "_kind", "cards")
+    return join_latest_details(cards, details)
 
 
 def merge_sections(attached: DataFrame) -> DataFrame:
@@ -195,6 +233,9 @@ def merge_sections(attached: DataFrame) -> DataFrame:
 __all__ = [
     "CARD_FIELDS",
     "attach_details",
+    "cards_and_details",
+    "join_latest_details",
+    "page_records",
     "compact_photos",
     "detail_records",
     "explode_cards",
@@ -203,7 +244,6 @@ __all__ = [
     "extract_section",
     "label_rules",
     "latest_fetch",
-    "latest_search_cards",
     "merge_sections",
     "resolve_link",
     "select_sections",

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from estatemill.functions.casting import type_listing
 from estatemill.functions.cleaning import cleaned_wire_columns
-from estatemill.operators.extract import attach_details, card_rows, detail_records, latest_fetch, with_links
-from estatemill.operators.pages import extract_pages
+from estatemill.operators.extract import cards_and_details, page_records
 from estatemill.operators.profile import DEFAULT_PROFILE, SiteProfile
 from estatemill.operators.upsert import latest_per_key
 from estatemill.schema import KEY_COLUMNS, SECTIONS, TABLE_FIELDS, WIRE_FIELDS
@@ -54,24 +53,15 @@ def page_outcomes(
 
     Columns: card lineage (``crawl_id, page_url, card_pos``), ``detail_fetched_at``, the raw
     card fields, ``href``, ``link``, detail section flags, compacted ``photos``, the 14 raw
-    section fields and ``reject_reason`` (NULL when accepted).
+    section fields and ``reject_reason`` (NULL when accepted).  Pages are scanned and parsed
+    once for both kinds.
     """
-    return outcomes_from_records(
-        search_card_records(pages, profile), detail_records(pages, field_labels, profile), crawl_runs
-    )
-
-
-def search_card_records(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Parsed search pages: page key and the array of cards, one row per fetch."""
-    search = pages.filter(F.col("kind") == "search").select("crawl_id", "url", "fetched_at", "html")
-    return extract_pages(search, profile).select("crawl_id", "url", "fetched_at", "cards")
+    return outcomes_from_records(page_records(pages, field_labels, profile), crawl_runs)
 
 
-def outcomes_from_records(search_records: DataFrame, details: DataFrame, crawl_runs: DataFrame) -> DataFrame:
-    """Outcomes from already parsed search and detail records (see :func:`page_outcomes`)."""
-    latest = latest_fetch(search_records, ["crawl_id", "url"])
-    cards = with_links(card_rows(latest), crawl_runs)
-    attached = attach_details(cards, details)
+def outcomes_from_records(records: DataFrame, crawl_runs: DataFrame) -> DataFrame:
+    """Outcomes from already parsed page records (see :func:`page_outcomes`)."""
+    attached = cards_and_details(records, crawl_runs)
     return attached.withColumn("reject_reason", page_reject_reason())
 
 

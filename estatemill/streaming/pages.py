@@ -13,13 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatemill.operators.extract import detail_records
-from estatemill.plans.ingest import (
-    accepted_listings,
-    outcomes_from_records,
-    page_rejects,
-    search_card_records,
-)
+from estatemill.operators.extract import page_records
+from estatemill.plans.ingest import accepted_listings, outcomes_from_records, page_rejects
 from estatemill.sources.pages import read_pages
 from estatemill.streaming.store import load_id_for, path_exists
 
@@ -36,9 +31,11 @@ class PageStore:
         rows.write.mode("overwrite").parquet(f"{self._path(part)}/load_id={load_id}/batch_id={batch_id}")
 
     def read(self, part: str, like: DataFrame) -> DataFrame:
+        """Everything stored under ``part``, with its ``load_id`` and ``batch_id`` columns."""
         if not path_exists(self.spark, self._path(part)):
-            return self.spark.createDataFrame([], like.schema)
-        return self.spark.read.schema(like.schema).parquet(self._path(part)).select(*like.columns)
+            empty = like.withColumn("load_id", F.lit("")).withColumn("batch_id", F.lit(0))
+            return self.spark.createDataFrame([], empty.schema)
+        return self.spark.read.parquet(self._path(part))
 
 
 def stream_ingest_pages(
@@ -60,21 +57,20 @@ def stream_ingest_pages(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        records = page_records(batch, field_labels)
+        store.write("records", records, load_id, batch_id)
+        stored = store.read("records", records)
+        batch_search = stored.filter(
+            (F.col("kind") == "search") & (F.col("load_id") == load_id) & (F.col("batch_id") == batch_id)
+        ).select("crawl_id", "url").distinct()
+        searches = stored.filter(F.col("kind") == "search").join(batch_search, ["crawl_id", "url"], "left_semi")
+        mine = stored.filter(F.col("kind") == "detail").unionByName(searches).drop("load_id", "batch_id")
+        outcomes = outcomes_from_records(mine, crawl_runs).persist()
         try:
-            cards = search_card_records(batch)
-            details = detail_records(batch, field_labels)
-            store.write("detail", details, load_id, batch_id)
-            store.write("search", cards, load_id, batch_id)
-            stored_cards = store.read("search", cards)
-            batch_keys = cards.select("crawl_id", "url").distinct()
-            mine = stored_cards.join(batch_keys, ["crawl_id", "url"], "left_semi")
-            outcomes = outcomes_from_records(mine, store.read("detail", details), crawl_runs).persist()
             store.write("listings", accepted_listings(outcomes), load_id, batch_id)
             store.write("rejects", page_rejects(outcomes), load_id, batch_id)
-            outcomes.unpersist()
         finally:
-            batch.unpersist()
+            outcomes.unpersist()
 
     query = (
         stream.writeStream.foreachBatch(write)
@@ -90,7 +86,5 @@ def stream_ingest_pages(
 
 def final_listings(spark: SparkSession, root: str, crawl_runs: DataFrame, field_labels: DataFrame) -> DataFrame:
     """Accepted listings over every stored parsed page, by the batch rules."""
-    store = PageStore(spark, root)
-    cards = spark.read.parquet(f"{store.root}/search").drop("load_id", "batch_id")
-    details = spark.read.parquet(f"{store.root}/detail").drop("load_id", "batch_id")
-    return accepted_listings(outcomes_from_records(cards, details, crawl_runs))
+    records = spark.read.parquet(f"{root.rstrip('/')}/records").drop("load_id", "batch_id")
+    return accepted_listings(outcomes_from_records(records, crawl_runs))
