@@ -70,8 +70,11 @@ def _field(v: Column, name: str) -> Column:
 
 def _field_ok(v: Column, name: str) -> Column:
     kind = F.schema_of_variant(_field(v, name))
-    allowed = _PHOTO_TYPES if name == "photos" else _SCALAR_TYPES
-    return kind.isNull() | kind.rlike(allowed)
+    if name == "photos":
+        # An array of strings: a null element makes it an array of something else.
+        no_null = ~F.coalesce(F.exists(_wire_value(v, "photos"), lambda x: x.isNull()), F.lit(False))
+        return kind.isNull() | (kind.rlike(_PHOTO_TYPES) & no_null)
+    return kind.isNull() | kind.rlike(_SCALAR_TYPES)
 
 
 def _wire_value(v: Column, name: str) -> Column:

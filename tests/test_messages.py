@@ -44,6 +44,9 @@ def test_made_up_payloads(spark):
         json.dumps({**good, "price": True}).encode(),
         json.dumps({**good, "photos": "a,b"}).encode(),
         json.dumps({**good, "photos": []}).encode(),
+        json.dumps({**good, "photos": ["a", None]}).encode(),
+        json.dumps({**good, "photos": [1, 2]}).encode(),
+        json.dumps({**good, "photos": None}).encode(),
         json.dumps({"apn": "1", "county": "X"}).encode(),
         json.dumps({**good, "APN": ""}).encode(),
         b"{}",
