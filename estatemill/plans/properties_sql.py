@@ -199,3 +199,69 @@ PROPERTIES_SQL = {
     "frequent_homes": FREQUENT_HOMES_SQL,
     "price_change_events": PRICE_CHANGE_EVENTS_SQL,
 }
+
+DECODE_PAYLOAD_SQL = """
+SELECT topic, "partition", "offset", "timestamp", TRY(decode(value)) AS payload FROM listing_messages"""
+
+PARSE_LISTINGS_SQL = f"""WITH {CLASSIFIED_CTE}
+SELECT "partition", "offset", "timestamp", {", ".join(WIRE_FIELDS)},
+  CASE WHEN _shape = 'bad' THEN payload END AS corrupt_record
+FROM parsed"""
+
+PROJECT_PROPERTIES_SQL = f"""WITH {CLASSIFIED_CTE}
+SELECT {_COLS} FROM parsed WHERE reject_reason IS NULL OR reject_reason = 'missing_key'"""
+
+LISTING_ENVELOPES_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp" FROM listing_messages
+WHERE topic = 'property_listings'"""
+
+DISTINCT_ENVELOPES_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp" FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic, "partition", "offset") AS _n
+  FROM listing_messages WHERE topic = 'property_listings') WHERE _n = 1"""
+
+REJECT_COUNTS_SQL = f"""WITH {CLASSIFIED_CTE}
+SELECT coalesce(reject_reason, 'accepted') AS outcome, count(*) AS messages FROM parsed GROUP BY 1"""
+
+HOURLY_LISTING_COUNTS_SQL = f"""WITH {CLASSIFIED_CTE},
+h AS (SELECT *, make_timestamptz((epoch_us("timestamp") // 3600000000) * 3600000000) AS window_start FROM typed)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS messages,
+  count(DISTINCT (APN, county)) AS homes
+FROM h GROUP BY window_start"""
+
+LISTING_SESSIONS_SQL = f"""WITH {CLASSIFIED_CTE},
+marked AS (
+  SELECT APN, county, "timestamp", "partition", "offset",
+    CASE WHEN epoch_us("timestamp") - epoch_us(lag("timestamp") OVER w) <= 3 * 86400000000 THEN 0 ELSE 1 END AS _new
+  FROM typed WINDOW w AS (PARTITION BY APN, county ORDER BY "timestamp", "partition", "offset")
+),
+numbered AS (
+  SELECT *, sum(_new) OVER (PARTITION BY APN, county ORDER BY "timestamp", "partition", "offset"
+    ROWS UNBOUNDED PRECEDING) AS _s FROM marked
+)
+SELECT APN, county, min("timestamp") AS session_start, max("timestamp") AS session_end, count(*) AS messages
+FROM numbered GROUP BY APN, county, _s"""
+
+_VERSIONED = sorted(f for f in TABLE_FIELDS if f not in ("APN", "county"))
+
+PROPERTY_VERSION_HISTORY_SQL = f"""WITH {CLASSIFIED_CTE},
+v AS (
+  SELECT APN, county, "partition", "offset", "timestamp",
+    row_number() OVER w AS version,
+    count(*) OVER (PARTITION BY APN, county) AS total,
+    list_filter([{", ".join(f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END" for c in _VERSIONED)}],
+      lambda c: c IS NOT NULL) AS _changed
+  FROM typed WINDOW w AS (PARTITION BY APN, county ORDER BY "timestamp", "partition", "offset")
+)
+SELECT APN, county, "partition", "offset", "timestamp", version::INTEGER AS version,
+  CASE WHEN version > 1 THEN _changed END AS changed, version = total AS is_latest
+FROM v"""
+
+PROPERTIES_SQL.update(
+    {
+        "decode_payload": DECODE_PAYLOAD_SQL,
+        "parse_listings": PARSE_LISTINGS_SQL,
+        "project_properties": PROJECT_PROPERTIES_SQL,
+        "property_version_history": PROPERTY_VERSION_HISTORY_SQL,
+    }
+)
