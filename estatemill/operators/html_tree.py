@@ -3,8 +3,9 @@
 Captured pages are untidy: unclosed ``<p>`` and ``<b>``, markup inside scripts and comments,
 entities.  ``html.parser`` only emits events, so this module keeps a stack of open elements and
 applies the HTML5 tree-building rules that matter for locating elements: void elements never
-open, a block start tag closes an open paragraph, an end tag closes everything opened after its
-element and a stray end tag is ignored.  Script and style bodies are raw text, comments are
+open, a block start tag closes an open paragraph, a block end tag closes everything opened after
+its element, an inline end tag is ignored when a block was opened after its element, and a
+stray end tag is ignored.  Script and style bodies are raw text, comments are
 dropped, entities are decoded.  Each element remembers where its inner HTML starts and ends in
 the source, so inner HTML is an exact slice of the page.
 """
@@ -34,6 +35,19 @@ P_SCOPE_BOUNDARY = frozenset(
     "button applet caption html table td th marquee object template".split()
 )
 
+# HTML5 "special" elements: their end tags close everything opened inside them, while the end
+# tag of any other element stops (and is ignored) when it meets one of these first.
+SPECIAL_ELEMENTS = frozenset(
+    (
+        "address applet area article aside base basefont bgsound blockquote body br button caption "
+        "center col colgroup dd details dir div dl dt embed fieldset figcaption figure footer form "
+        "frame frameset h1 h2 h3 h4 h5 h6 head header hgroup hr html iframe img input keygen li link "
+        "listing main marquee menu meta nav noembed noframes noscript object ol p param plaintext pre "
+        "script search section select source style summary table tbody td template textarea tfoot th "
+        "thead title tr track ul wbr xmp"
+    ).split()
+)
+
 _CLASS_SPLIT = re.compile(r"[ \t\n\f\r]+")
 
 
@@ -141,10 +155,16 @@ class _TreeBuilder(HTMLParser):
 
     def handle_endtag(self, tag):
         at = self._offset()
+        closes_through = tag in SPECIAL_ELEMENTS
         for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
+            node_tag = self.stack[i].tag
+            if node_tag == tag:
                 self._close_to(i, at)
                 return
+            if not closes_through and node_tag in SPECIAL_ELEMENTS:
+                # An inline end tag never closes a block opened after its element: HTML5
+                # ignores it.
+                return
 
     def handle_data(self, data):
         self.stack[-1].children.append(data)
