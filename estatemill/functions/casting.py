@@ -52,8 +52,25 @@ def cast_agent_fee(df: DataFrame) -> DataFrame:
     return df.withColumns({c: lenient_float(c) for c in FLOAT_FIELDS})
 
 
-def type_listing(df: DataFrame) -> DataFrame:
-    """Both casts in one projection: wire text to the property table's types."""
+# Counts that are published in halves ('4.5' baths, '1.5' stories).
+HALF_COUNT_FIELDS = ["baths", "stories"]
+
+
+def exact_decimal(c: Column | str, precision: int = 4, scale: int = 1) -> Column:
+    """Decimal text as ``decimal(precision, scale)``; NULL when it is not a plain decimal."""
+    col = _col(c)
+    trimmed = F.regexp_replace(col, r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+\z", "")
+    return F.when(col.rlike(INTEGER_TEXT) & col.rlike("[0-9]"), trimmed.try_cast(f"decimal({precision},{scale})"))
+
+
+def type_listing(df: DataFrame, exact_halves: bool = False) -> DataFrame:
+    """Both casts in one projection: wire text to the property table's types.
+
+    The stored table truncates counts to integers ('4.5' baths is 4).  With ``exact_halves``
+    baths and stories keep their half as ``decimal(4,1)`` instead; other columns are unchanged.
+    """
     exprs = {c: lenient_int(c) for c in INTEGER_FIELDS}
     exprs.update({c: lenient_float(c) for c in FLOAT_FIELDS})
+    if exact_halves:
+        exprs.update({c: exact_decimal(c) for c in HALF_COUNT_FIELDS})
     return df.withColumns(exprs)

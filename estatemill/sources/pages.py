@@ -33,3 +33,22 @@ def read_pages(
     if kind is not None:
         df = df.filter(F.col("kind") == kind)
     return df
+
+
+MANIFEST_SCHEMA = "file string, crawl_id bigint, kind string, url string, fetched_at timestamp"
+
+
+def read_page_files(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFrame:
+    """Captured pages stored as one raw HTML file each, described by a manifest table.
+
+    ``manifest`` has ``file, crawl_id, kind, url, fetched_at``; ``file`` is the file's full
+    path as Spark reports it.  Each file is read whole (``wholetext``), so a page is never split
+    across rows, and joined to its manifest row on the path.  A manifest row whose file is
+    missing gives a NULL ``html``, as a failed capture does.
+    """
+    files = (
+        spark.read.text(folder, wholetext=True)
+        .select(F.input_file_name().alias("file"), F.col("value").alias("html"))
+    )
+    joined = manifest.join(files, "file", "left")
+    return joined.select(*[F.col(f.name).cast(f.dataType) for f in PAGE_SCHEMA.fields])
