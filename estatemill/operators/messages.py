@@ -1,8 +1,9 @@
 """From message envelopes to accepted, typed listings.
 
 Envelopes carry UTF-8 JSON wire records.  Decoding, parsing and classification are native
-expressions: the payload is parsed once into a VARIANT, which also tells each field's JSON type,
-so a field of the wrong shape marks the payload malformed without a second parse or any Python.
+expressions: the payload is parsed once into a VARIANT and its 20 wire keys are read in one
+object-to-struct step; each value still carries its JSON type, so a field of the wrong shape
+marks the payload malformed without a second parse or any Python.
 A bad message is labelled with a reason and set aside; it never stops the load.
 """
 
@@ -24,9 +25,9 @@ from estatemill.schema import (
 )
 
 # JSON types a text field may hold: a string, a number (integer, decimal or floating) or null.
-_SCALAR_TYPES = r"^(STRING|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(.*\)|VOID)$"
+_SCALAR_TYPES = ["STRING", "BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "VOID"]
 # photos may be an array of strings (an empty array has element type VOID) or null.
-_PHOTO_TYPES = r"^(ARRAY<(STRING|VOID)>|VOID)$"
+_PHOTO_TYPES = ["ARRAY<STRING>", "ARRAY<VOID>", "VOID"]
 
 EMPTY_PAYLOAD = "empty_payload"
 MALFORMED_JSON = "malformed_json"
@@ -64,23 +65,25 @@ def decode_payload(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f'$["{name}"]', "variant")
+# The wire fields as untyped JSON values: one object-to-struct extraction per payload reads
+# all 20 keys at once (exact, case-sensitive key match) instead of one lookup per field.
+_WIRE_VARIANTS = "struct<" + ",".join(f"`{f}`:variant" for f in WIRE_FIELDS) + ">"
 
 
-def _field_ok(v: Column, name: str) -> Column:
-    kind = F.schema_of_variant(_field(v, name))
-    if name == "photos":
-        # An array of strings: a null element makes it an array of something else.
-        no_null = ~F.coalesce(F.exists(_wire_value(v, "photos"), lambda x: x.isNull()), F.lit(False))
-        return kind.isNull() | (kind.rlike(_PHOTO_TYPES) & no_null)
-    return kind.isNull() | kind.rlike(_SCALAR_TYPES)
+# The same fields typed as the wire schema, read in one extraction once the shapes are known.
+_WIRE_TYPES = "struct<" + ",".join(
+    f"`{f}`:" + ("array<string>" if f == "photos" else "string") for f in WIRE_FIELDS
+) + ">"
 
 
-def _wire_value(v: Column, name: str) -> Column:
+def _field_ok(fields: Column, name: str) -> Column:
+    kind = F.schema_of_variant(fields[name])
     if name == "photos":
-        return F.try_variant_get(v, '$["photos"]', "array<string>")
-    return F.try_variant_get(v, f'$["{name}"]', "string")
+        # An array of strings: a null element makes it an array of something else.
+        photos = F.try_variant_get(fields["photos"], "$", "array<string>")
+        no_null = ~F.coalesce(F.exists(photos, lambda x: x.isNull()), F.lit(False))
+        return kind.isNull() | (kind.isin(_PHOTO_TYPES) & no_null)
+    return kind.isNull() | kind.isin(_SCALAR_TYPES) | kind.startswith("DECIMAL(")
 
 
 def classify_messages(envelopes: DataFrame) -> DataFrame:
@@ -95,18 +98,18 @@ def classify_messages(envelopes: DataFrame) -> DataFrame:
     envelopes = envelopes if envelopes.isStreaming else spread(envelopes)
     text = payload_text(F.col("value"))
     empty = F.col("value").isNull() | (F.length(F.col("value")) == 0)
-    parsed = envelopes.withColumns(
-        {"payload": text, "_v": F.try_parse_json(text), "_empty": empty}
-    )
-    v = F.col("_v")
-    is_object = json_object_text(F.col("payload")) & v.isNotNull()
+    parsed = envelopes.withColumns({"payload": text, "_empty": empty})
+    # A payload that is not a JSON object gives a NULL struct.
+    parsed = parsed.withColumn("_v", F.try_parse_json(F.col("payload")))
+    parsed = parsed.withColumn("_f", F.try_variant_get(F.col("_v"), "$", _WIRE_VARIANTS))
+    f = F.col("_f")
+    is_object = json_object_text(F.col("payload")) & f.isNotNull()
     # One flat array of per-field checks keeps the generated code shallow.
-    field_checks = F.array(*[_field_ok(v, name) for name in WIRE_FIELDS])
+    field_checks = F.array(*[_field_ok(f, name) for name in WIRE_FIELDS])
     shapes_ok = is_object & ~F.array_contains(field_checks, False)
     parsed = parsed.withColumn("_wf", F.coalesce(shapes_ok, F.lit(False)) & ~F.col("_empty"))
-    fields = {
-        name: F.when(F.col("_wf"), _wire_value(v, name)) for name in WIRE_FIELDS
-    }
+    parsed = parsed.withColumn("_t", F.when(F.col("_wf"), F.try_variant_get(F.col("_v"), "$", _WIRE_TYPES)))
+    fields = {name: F.col("_t")[name] for name in WIRE_FIELDS}
     fields["corrupt_record"] = F.when(~F.col("_empty") & ~F.col("_wf"), F.col("payload"))
     out = parsed.withColumns(fields)
     missing = F.lit(False)
@@ -121,7 +124,7 @@ def classify_messages(envelopes: DataFrame) -> DataFrame:
         .when(~F.col("_wf"), F.lit(MALFORMED_JSON))
         .when(missing, F.lit(MISSING_KEY))
     )
-    return out.withColumn("reject_reason", reason).drop("_v", "_empty", "_wf")
+    return out.withColumn("reject_reason", reason).drop("_v", "_f", "_t", "_empty", "_wf")
 
 
 def parse_listings(envelopes: DataFrame) -> DataFrame:
