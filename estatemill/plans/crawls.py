@@ -9,7 +9,7 @@ from estatemill.operators import extract as X
 from estatemill.plans.ingest import load_page_inputs, page_outcomes, page_rejects
 from estatemill.plans.properties import message_quarantine
 from estatemill.sources.pages import read_pages
-from estatemill.sources.tables import read_table, table_path
+from estatemill.sources.tables import fresh_dir, read_table, table_path
 
 
 def pages(spark: SparkSession, data_dir: str, kind: str | None = None) -> DataFrame:
@@ -78,10 +78,17 @@ def merge_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.merge_sections(page_outcomes(*load_page_inputs(spark, data_dir)))
 
 
-def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected cards of page ingestion and rejected messages of consumption, with reasons."""
+def reject_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Rejected cards of page ingestion and rejected messages of consumption, with reasons.
+
+    The rejects are written to their own table (a fresh folder under the work folder by
+    default) and returned as read back.
+    """
     page_side = page_rejects(page_outcomes(*load_page_inputs(spark, data_dir)))
-    return page_side.unionByName(message_quarantine(spark, data_dir))
+    rejects = page_side.unionByName(message_quarantine(spark, data_dir))
+    out = target or fresh_dir(spark, "quarantine")
+    rejects.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
 
 
 def crawl_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -190,3 +190,56 @@ def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawls.join(counts, "crawl_id", "left").select(
         "crawl_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols]
     )
+
+
+def run_page_ingestion(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    publish_format: str = "parquet",
+    publish_options: dict[str, str] | None = None,
+) -> dict[str, str]:
+    """The daily page-ingestion job: every output written once, from one parse of the pages.
+
+    Writes, under ``out_dir`` (a fresh folder under the work folder by default): ``outcomes``
+    (every card with its reason, the single materialised parse), ``listings`` (accepted,
+    cleaned wire listings), ``quarantine`` (rejected cards with stage, record id, reason and
+    link), ``topic`` (the listings published as keyed messages stamped with the detail fetch
+    time; ``publish_format='kafka'`` sends them to a broker instead) and ``metrics`` (per-crawl
+    counts).  Returns the folder of each output.
+    """
+    from estatemill.sources.messages import publish_listings
+    from estatemill.sources.tables import fresh_dir
+
+    out = (out_dir or fresh_dir(spark, "page-ingestion")).rstrip("/")
+    paths = {name: f"{out}/{name}" for name in ["outcomes", "listings", "quarantine", "topic", "metrics"]}
+    pages, runs, labels = load_page_inputs(spark, data_dir)
+    page_outcomes(pages, runs, labels).write.mode("errorifexists").parquet(paths["outcomes"])
+    outcomes = spark.read.parquet(paths["outcomes"])
+    accepted_listings(outcomes).write.mode("errorifexists").parquet(paths["listings"])
+    page_rejects(outcomes).write.mode("errorifexists").parquet(paths["quarantine"])
+    listings = spark.read.parquet(paths["listings"])
+    publish_listings(listings, paths["topic"], fmt=publish_format, options=publish_options, time_col="fetched_at")
+    crawls = pages.filter(F.col("kind") == "search").select("crawl_id").distinct()
+    metrics = crawls.join(ingest_metrics_of(outcomes), "crawl_id", "left").na.fill(0)
+    metrics.write.mode("errorifexists").parquet(paths["metrics"])
+    return paths
+
+
+def ingest_crawl_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the page-ingestion job and return the accepted listings it wrote."""
+    return spark.read.parquet(run_page_ingestion(spark, data_dir)["listings"])
+
+
+def build_property_table_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Pages to the typed property table, written to a new folder and read back.
+
+    Broken listings are set aside with their reason by the ingestion step; the table is built
+    from the accepted listings it wrote.
+    """
+    from estatemill.sources.tables import fresh_dir
+
+    paths = run_page_ingestion(spark, data_dir)
+    out = target or fresh_dir(spark, "property-table-from-pages")
+    build_property_table(spark.read.parquet(paths["listings"])).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
