@@ -32,11 +32,17 @@ def latest_per_key(
     )
 
 
-def upsert_properties(current: DataFrame, updates: DataFrame) -> DataFrame:
+def upsert_properties(current: DataFrame, updates: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Merge typed updates into the stored table: per key the newest row replaces the whole row.
 
     Applying the same updates again changes nothing, and an update older than the stored row
     is ignored.  The stored table must carry the ordering columns of the row it holds.
+
+    ``columns`` limits the result to those table columns (plus the key and ordering columns).
+    The winning row depends on the ordering columns alone, so a report that needs a few
+    columns gets the same rows without carrying whole rows through the shuffle.
     """
-    both = current.select(*TABLE_COLUMNS).unionByName(updates.select(*TABLE_COLUMNS))
-    return latest_per_key(both, columns=TABLE_COLUMNS)
+    wanted = set(TABLE_COLUMNS if columns is None else columns) | set(KEY_COLUMNS) | set(ORDER_COLUMNS)
+    kept = [c for c in TABLE_COLUMNS if c in wanted]
+    both = current.select(*kept).unionByName(updates.select(*kept))
+    return latest_per_key(both, columns=kept)

@@ -57,4 +57,4 @@ def identity_clusters_of(table: DataFrame, max_rounds: int = 200) -> DataFrame:
 
 
 def property_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return identity_clusters_of(table_after_load(spark, data_dir))
+    return identity_clusters_of(table_after_load(spark, data_dir, ["link", "photos"]))

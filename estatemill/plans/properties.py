@@ -82,9 +82,15 @@ def stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "properties_current").select(*TABLE_COLUMNS)
 
 
-def table_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table merged with every accepted message: the property table after the load."""
-    return upsert_properties(stored_table(spark, data_dir), accepted_typed(spark, data_dir, dedupe=False))
+def table_after_load(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The stored table merged with every accepted message: the property table after the load.
+
+    ``columns`` names the table columns a report reads; only those (with the key and ordering
+    columns) are carried through the merge.
+    """
+    return upsert_properties(
+        stored_table(spark, data_dir), accepted_typed(spark, data_dir, dedupe=False), columns=columns
+    )
 
 
 def rebuild_property_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -32,7 +32,7 @@ def county_market_summary_of(table: DataFrame) -> DataFrame:
 
 
 def county_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return county_market_summary_of(table_after_load(spark, data_dir))
+    return county_market_summary_of(table_after_load(spark, data_dir, ["price", "finished_sqft"]))
 
 
 def top_priced_of(table: DataFrame, n: int = 5, spread: int = 64) -> DataFrame:
@@ -56,7 +56,7 @@ def top_priced_of(table: DataFrame, n: int = 5, spread: int = 64) -> DataFrame:
 
 
 def top_priced_per_county(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_priced_of(table_after_load(spark, data_dir))
+    return top_priced_of(table_after_load(spark, data_dir, ["price"]))
 
 
 def listing_agent_leaderboard_of(table: DataFrame) -> DataFrame:
@@ -72,7 +72,9 @@ def listing_agent_leaderboard_of(table: DataFrame) -> DataFrame:
 
 
 def listing_agent_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return listing_agent_leaderboard_of(table_after_load(spark, data_dir))
+    return listing_agent_leaderboard_of(
+        table_after_load(spark, data_dir, ["listing_agent_name", "listing_agent_contact", "price"])
+    )
 
 
 def photo_reuse_of(table: DataFrame) -> DataFrame:
@@ -89,7 +91,7 @@ def photo_reuse_of(table: DataFrame) -> DataFrame:
 
 
 def photo_reuse_across_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    return photo_reuse_of(table_after_load(spark, data_dir))
+    return photo_reuse_of(table_after_load(spark, data_dir, ["photos"]))
 
 
 def generated_key_homes_of(table: DataFrame) -> DataFrame:
@@ -103,7 +105,7 @@ def generated_key_homes_of(table: DataFrame) -> DataFrame:
 
 
 def generated_key_homes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return generated_key_homes_of(table_after_load(spark, data_dir))
+    return generated_key_homes_of(table_after_load(spark, data_dir, ["link"]))
 
 
 def stale_properties_of(table: DataFrame, days: int = 30) -> DataFrame:
@@ -118,7 +120,7 @@ def stale_properties_of(table: DataFrame, days: int = 30) -> DataFrame:
 
 
 def stale_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stale_properties_of(table_after_load(spark, data_dir))
+    return stale_properties_of(table_after_load(spark, data_dir, []))
 
 
 def monthly_county_prices_of(messages: DataFrame) -> DataFrame:
@@ -177,7 +179,7 @@ def approx_price_quantiles_of(table: DataFrame, accuracy: int = 10_000) -> DataF
 
 
 def approx_price_quantiles_per_county(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_price_quantiles_of(table_after_load(spark, data_dir))
+    return approx_price_quantiles_of(table_after_load(spark, data_dir, ["price"]))
 
 
 def frequent_homes_of(messages: DataFrame, share: float = 0.01) -> DataFrame:
