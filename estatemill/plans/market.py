@@ -6,6 +6,8 @@
   between a home's first and last sighting.
 * ``price_per_sqft_by_style``: current price per finished square foot by county and style,
   with the homes whose area looks mistyped.
+* ``agent_price_reductions``: per listing agent, how many of their homes had their price cut
+  between versions, and by how much.
 """
 
 from __future__ import annotations
@@ -80,6 +82,54 @@ def agent_contact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return agent_contact_changes_of(accepted_typed(spark, data_dir))
 
 
+def agent_price_reductions_of(messages: DataFrame) -> DataFrame:
+    """Per listing agent: homes listed, homes with a price cut, cuts, mean and largest cut (%).
+
+    A cut is a version whose price is below the latest earlier price of its home; it is
+    credited to the agent named on that version.  The percentage is taken from a positive
+    earlier price.  Previous prices come from :func:`keyed_sequence`, so a home with a huge
+    number of versions spreads over many tasks, and both groupings combine map-side.
+    """
+    rows = messages.select(
+        *KEY_COLUMNS, *ORDER_COLUMNS, _present("listing_agent_name").alias("agent"), "price"
+    )
+    seq = keyed_sequence(rows, KEY_COLUMNS, ORDER_COLUMNS, hour_chunk(), last_nonnull_cols=["price"])
+    prev = F.col("prev_nn_price")
+    cut = prev.isNotNull() & F.col("price").isNotNull() & (F.col("price") < prev)
+    pct = F.when(cut & (prev > 0), (prev - F.col("price")) / prev * 100.0)
+    per_home = (
+        seq.filter(F.col("agent").isNotNull())
+        .withColumn("_pct", pct)
+        .groupBy("agent", *KEY_COLUMNS)
+        .agg(
+            F.count_if(cut).alias("_cuts"),
+            F.sum("_pct").alias("_pct_sum"),
+            F.count("_pct").alias("_pct_n"),
+            F.max("_pct").alias("_pct_max"),
+        )
+    )
+    per_agent = per_home.groupBy("agent").agg(
+        F.count(F.lit(1)).alias("homes"),
+        F.count_if(F.col("_cuts") > 0).alias("homes_with_cut"),
+        F.sum("_cuts").alias("cuts"),
+        (F.sum("_pct_sum") / F.sum("_pct_n")).alias("avg_cut_pct"),
+        F.max("_pct_max").alias("max_cut_pct"),
+    )
+    return per_agent.select(
+        F.col("agent").alias("listing_agent_name"),
+        "homes",
+        "homes_with_cut",
+        (F.col("homes_with_cut") / F.col("homes")).alias("share_with_cut"),
+        "cuts",
+        "avg_cut_pct",
+        "max_cut_pct",
+    )
+
+
+def agent_price_reductions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return agent_price_reductions_of(accepted_typed(spark, data_dir))
+
+
 def listing_lifetime_of(messages: DataFrame) -> DataFrame:
     """Per county: homes, mean and longest lifetime in whole days, and homes per day band.
 

@@ -48,8 +48,28 @@ SELECT h.county, h.style, count(*) AS homes, avg(ppsf) AS avg_price_per_sqft,
   count(*) FILTER (WHERE abs(l - g.m) > {math.log(10.0)!r}) AS suspect_areas
 FROM h JOIN g ON h.county = g.county AND h.style = g.style GROUP BY h.county, h.style"""
 
+AGENT_PRICE_REDUCTIONS_SQL = f"""WITH {CLASSIFIED_CTE},
+v AS (
+  SELECT APN, county, nullif(listing_agent_name, '') AS agent, price,
+    last_value(price IGNORE NULLS) OVER (PARTITION BY APN, county ORDER BY "timestamp", "partition", "offset"
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM typed
+),
+e AS (
+  SELECT agent, APN, county, coalesce(prev IS NOT NULL AND price IS NOT NULL AND price < prev, false) AS cut,
+    CASE WHEN price < prev AND prev > 0 THEN (prev - price) / prev * 100.0 END AS pct
+  FROM v WHERE agent IS NOT NULL
+),
+h AS (SELECT agent, count(*) FILTER (WHERE cut) AS cuts FROM e GROUP BY agent, APN, county)
+SELECT h.agent AS listing_agent_name, count(*) AS homes, count(*) FILTER (WHERE cuts > 0) AS homes_with_cut,
+  (count(*) FILTER (WHERE cuts > 0))::DOUBLE / count(*) AS share_with_cut, sum(cuts) AS cuts,
+  any_value(p.avg_pct) AS avg_cut_pct, any_value(p.max_pct) AS max_cut_pct
+FROM h JOIN (SELECT agent, avg(pct) AS avg_pct, max(pct) AS max_pct FROM e GROUP BY agent) p ON h.agent = p.agent
+GROUP BY h.agent"""
+
 MARKET_SQL = {
     "agent_contact_changes": AGENT_CONTACT_CHANGES_SQL,
     "listing_lifetime_per_county": LISTING_LIFETIME_PER_COUNTY_SQL,
     "price_per_sqft_by_style": PRICE_PER_SQFT_BY_STYLE_SQL,
+    "agent_price_reductions": AGENT_PRICE_REDUCTIONS_SQL,
 }

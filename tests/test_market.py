@@ -11,6 +11,7 @@ JOBS = {
     "agent_contact_changes": market.agent_contact_changes,
     "listing_lifetime_per_county": market.listing_lifetime_per_county,
     "price_per_sqft_by_style": market.price_per_sqft_by_style,
+    "agent_price_reductions": market.agent_price_reductions,
 }
 
 
@@ -98,3 +99,31 @@ def test_price_per_sqft_flags_a_mistyped_area(spark):
     condo = out[("C", "Condo")]
     assert (condo["homes"], condo["suspect_areas"]) == (1, 0)
     assert math.isclose(condo["geo_mean_price_per_sqft"], 200.0)
+
+
+def test_agent_price_reductions_credit_the_agent_of_the_cut(spark):
+    schema = "APN string, county string, listing_agent_name string, price int, timestamp timestamp, partition int, offset bigint"
+    rows = [
+        # Home 1: 100 -> (no price) -> 80 under A, a 20% cut; then a rise to 90 under B.
+        ("1", "C", "A", 100, _ts(1), 0, 1),
+        ("1", "C", "A", None, _ts(2), 0, 2),
+        ("1", "C", "A", 80, _ts(3), 0, 3),
+        ("1", "C", "B", 90, _ts(4), 0, 4),
+        # Home 2: B cuts 90 -> 45 (50%) at an equal timestamp, ordered by offset.
+        ("2", "C", "B", 90, _ts(1), 0, 5),
+        ("2", "C", "B", 45, _ts(1), 0, 6),
+        # Home 3: a cut from a zero price has no percentage.
+        ("3", "C", "A", 0, _ts(1), 0, 7),
+        ("3", "C", "A", -1, _ts(2), 0, 8),
+        # Home 4: no agent named.
+        ("4", "C", "", 100, _ts(1), 0, 9),
+        ("4", "C", None, 50, _ts(2), 0, 10),
+    ]
+    got = market.agent_price_reductions_of(spark.createDataFrame(rows, schema))
+    out = {r["listing_agent_name"]: r.asDict() for r in got.collect()}
+    assert set(out) == {"A", "B"}
+    a, b = out["A"], out["B"]
+    assert (a["homes"], a["homes_with_cut"], a["cuts"], a["share_with_cut"]) == (2, 2, 2, 1.0)
+    assert math.isclose(a["avg_cut_pct"], 20.0) and math.isclose(a["max_cut_pct"], 20.0)
+    assert (b["homes"], b["homes_with_cut"], b["cuts"], b["share_with_cut"]) == (2, 1, 1, 0.5)
+    assert math.isclose(b["avg_cut_pct"], 50.0)
