@@ -9,14 +9,19 @@ from estatemill.plans.properties import table_after_load
 from estatemill.schema import KEY_COLUMNS
 
 
-def identity_clusters_of(table: DataFrame, max_rounds: int = 200) -> DataFrame:
+def identity_clusters_of(table: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Connected components of rows linked by an equal link or a shared photo URL.
 
     The graph is bipartite: a row joins the tokens (its link, each photo URL) it carries, so a
     photo on many rows costs one edge per row, never all pairs.  Each round moves the smallest
-    label from rows to tokens and back with two grouped minimums, until no label changes.
-    Labels are checkpointed every round to keep the plan short.  ``cluster`` is the smallest
-    ``APN|county`` of the component in binary order; ``size`` its number of rows.
+    label from rows to tokens and back with two grouped minimums, and also lets each row take
+    the label of the row its label names (pointer jumping), so a long chain of linked rows
+    settles in far fewer rounds than its length.  A label is always a row of the same
+    component and never grows, so the rounds end with every row labelled by the smallest row
+    of its component.  Labels are checkpointed every round to keep the plan short.
+    ``cluster`` is the smallest ``APN|county`` of the component in binary order; ``size`` its
+    number of rows.  Rounds run until no label changes; with ``max_rounds`` set, an unsettled
+    labelling after that many rounds raises instead of returning incomplete clusters.
     """
     rows = table.select(*KEY_COLUMNS, "link", "photos").withColumn(
         "id", F.concat_ws("|", "APN", "county")
@@ -31,11 +36,24 @@ def identity_clusters_of(table: DataFrame, max_rounds: int = 200) -> DataFrame:
     )
     edges = link_tokens.unionByName(photo_tokens).distinct().checkpoint()
     labels = rows.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"identity labels still changing after {max_rounds} rounds")
+        rounds += 1
         token_label = edges.join(labels, "id").groupBy("token").agg(F.min("label").alias("label"))
         pulled = edges.join(token_label, "token").select("id", "label")
+        jumped = (
+            labels.alias("a")
+            .join(labels.alias("b"), F.col("a.label") == F.col("b.id"))
+            .select(F.col("a.id").alias("id"), F.col("b.label").alias("label"))
+        )
         new_labels = (
-            labels.unionByName(pulled).groupBy("id").agg(F.min("label").alias("label")).checkpoint()
+            labels.unionByName(pulled)
+            .unionByName(jumped)
+            .groupBy("id")
+            .agg(F.min("label").alias("label"))
+            .checkpoint()
         )
         changed = (
             new_labels.alias("n")

@@ -52,6 +52,29 @@ def test_identity_clusters_match_union_find(spark, data_root):
         assert got == want
 
 
+def test_identity_clusters_settle_a_long_chain_quickly(spark):
+    # Made-up rows: 40 homes chained by one shared photo each, the smallest key at one end,
+    # plus rows with no link, empty or NULL photos and one shared link.
+    schema = "APN string, county string, link string, photos array<string>"
+    rows = [(f"{i:03d}", "C", None, [f"p{i}", f"p{i + 1}"]) for i in range(40)]
+    rows += [
+        ("500", "C", None, None),
+        ("501", "C", "", ["", None]),
+        ("502", "D", "/home/1", []),
+        ("503", "D", "/home/1", ["p39"]),
+    ]
+    table = spark.createDataFrame(rows, schema)
+    want = union_find_clusters([r.asDict() for r in table.collect()])
+    # Plain label propagation would need about 40 rounds here; pointer jumping halves the
+    # remaining distance every round.
+    got = {
+        f"{r['APN']}|{r['county']}": (r["cluster"], r["size"])
+        for r in clusters.identity_clusters_of(table, max_rounds=12).collect()
+    }
+    assert got == want
+    assert want["039|C"] == ("000|C", 42)
+
+
 def test_approximations_within_promised_error(spark, sf01):
     messages = properties.accepted_typed(spark, sf01)
     exact = {r["county"]: r["n"] for r in messages.groupBy("county").agg(F.countDistinct("APN").alias("n")).collect()}
