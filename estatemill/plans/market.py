@@ -8,6 +8,8 @@
   with the homes whose area looks mistyped.
 * ``agent_price_reductions``: per listing agent, how many of their homes had their price cut
   between versions, and by how much.
+* ``days_to_first_price_cut``: per county, how long homes wait from their first sighting to
+  their first price cut.
 """
 
 from __future__ import annotations
@@ -130,6 +132,40 @@ def agent_price_reductions(spark: SparkSession, data_dir: str) -> DataFrame:
     return agent_price_reductions_of(accepted_typed(spark, data_dir))
 
 
+def days_to_first_price_cut_of(messages: DataFrame) -> DataFrame:
+    """Per county: homes, homes with a price cut, their share, and mean, least and most whole
+    days from a home's first accepted sighting to its first cut.
+
+    A cut is a version priced below the latest earlier price of its home, as in
+    :func:`agent_price_reductions_of`; the sequence is spread over tasks by
+    :func:`keyed_sequence`, and the per-home grouping keeps only two minima, so it combines
+    map-side however many versions the hottest home has.
+    """
+    rows = messages.select(*KEY_COLUMNS, *ORDER_COLUMNS, "price")
+    seq = keyed_sequence(rows, KEY_COLUMNS, ORDER_COLUMNS, hour_chunk(), last_nonnull_cols=["price"])
+    prev = F.col("prev_nn_price")
+    cut = prev.isNotNull() & F.col("price").isNotNull() & (F.col("price") < prev)
+    seen = F.unix_micros("timestamp")
+    per_home = seq.groupBy(*KEY_COLUMNS).agg(
+        F.min(seen).alias("_first"),
+        F.min(F.when(cut, seen)).alias("_cut"),
+    )
+    days = F.floor((F.col("_cut") - F.col("_first")) / MICROS_PER_DAY).cast("int")
+    waited = per_home.select("county", days.alias("days"))
+    return waited.groupBy("county").agg(
+        F.count(F.lit(1)).alias("homes"),
+        F.count("days").alias("homes_with_cut"),
+        (F.count("days") / F.count(F.lit(1))).alias("share_with_cut"),
+        F.avg("days").alias("avg_days_to_cut"),
+        F.min("days").alias("min_days_to_cut"),
+        F.max("days").alias("max_days_to_cut"),
+    )
+
+
+def days_to_first_price_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    return days_to_first_price_cut_of(accepted_typed(spark, data_dir))
+
+
 def listing_lifetime_of(messages: DataFrame) -> DataFrame:
     """Per county: homes, mean and longest lifetime in whole days, and homes per day band.
 

@@ -67,9 +67,28 @@ SELECT h.agent AS listing_agent_name, count(*) AS homes, count(*) FILTER (WHERE
 FROM h JOIN (SELECT agent, avg(pct) AS avg_pct, max(pct) AS max_pct FROM e GROUP BY agent) p ON h.agent = p.agent
 GROUP BY h.agent"""
 
+DAYS_TO_FIRST_PRICE_CUT_SQL = f"""WITH {CLASSIFIED_CTE},
+v AS (
+  SELECT APN, county, "timestamp", price,
+    last_value(price IGNORE NULLS) OVER (PARTITION BY APN, county ORDER BY "timestamp", "partition", "offset"
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM typed
+),
+h AS (
+  SELECT county, min(epoch_us("timestamp")) AS first_us,
+    min(epoch_us("timestamp")) FILTER (WHERE price < prev) AS cut_us
+  FROM v GROUP BY APN, county
+),
+d AS (SELECT county, ((cut_us - first_us) // 86400000000)::INTEGER AS days FROM h)
+SELECT county, count(*) AS homes, count(days) AS homes_with_cut,
+  count(days)::DOUBLE / count(*) AS share_with_cut, avg(days) AS avg_days_to_cut,
+  min(days) AS min_days_to_cut, max(days) AS max_days_to_cut
+FROM d GROUP BY county"""
+
 MARKET_SQL = {
     "agent_contact_changes": AGENT_CONTACT_CHANGES_SQL,
     "listing_lifetime_per_county": LISTING_LIFETIME_PER_COUNTY_SQL,
     "price_per_sqft_by_style": PRICE_PER_SQFT_BY_STYLE_SQL,
     "agent_price_reductions": AGENT_PRICE_REDUCTIONS_SQL,
+    "days_to_first_price_cut": DAYS_TO_FIRST_PRICE_CUT_SQL,
 }

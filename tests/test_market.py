@@ -12,6 +12,7 @@ JOBS = {
     "listing_lifetime_per_county": market.listing_lifetime_per_county,
     "price_per_sqft_by_style": market.price_per_sqft_by_style,
     "agent_price_reductions": market.agent_price_reductions,
+    "days_to_first_price_cut": market.days_to_first_price_cut,
 }
 
 
@@ -127,3 +128,31 @@ def test_agent_price_reductions_credit_the_agent_of_the_cut(spark):
     assert math.isclose(a["avg_cut_pct"], 20.0) and math.isclose(a["max_cut_pct"], 20.0)
     assert (b["homes"], b["homes_with_cut"], b["cuts"], b["share_with_cut"]) == (2, 1, 1, 0.5)
     assert math.isclose(b["avg_cut_pct"], 50.0)
+
+
+def test_days_to_first_price_cut_counts_from_the_first_sighting(spark):
+    schema = "APN string, county string, price int, timestamp timestamp, partition int, offset bigint"
+    rows = [
+        # Home 1: seen day 1 at 100, no price on day 2, rise to 120 on day 3, first cut on day 5
+        # (late in the day: whole days count), a second cut on day 9.
+        ("1", "C", 100, _ts(1, 6), 0, 1),
+        ("1", "C", None, _ts(2), 0, 2),
+        ("1", "C", 120, _ts(3), 0, 3),
+        ("1", "C", 110, _ts(5, 23), 0, 4),
+        ("1", "C", 90, _ts(9), 0, 5),
+        # Home 2: a cut at the same timestamp as the first sighting, ordered by offset.
+        ("2", "C", 90, _ts(4), 1, 6),
+        ("2", "C", 45, _ts(4), 1, 7),
+        # Home 3: never cut, only repeated prices.
+        ("3", "C", 70, _ts(1), 0, 8),
+        ("3", "C", 70, _ts(8), 0, 9),
+        # Home 4 in another county: only NULL prices.
+        ("4", "D", None, _ts(1), 0, 10),
+        ("4", "D", None, _ts(2), 0, 11),
+    ]
+    got = market.days_to_first_price_cut_of(spark.createDataFrame(rows, schema))
+    out = {r["county"]: r.asDict() for r in got.collect()}
+    c, d = out["C"], out["D"]
+    assert (c["homes"], c["homes_with_cut"], c["min_days_to_cut"], c["max_days_to_cut"]) == (3, 2, 0, 4)
+    assert math.isclose(c["share_with_cut"], 2 / 3) and math.isclose(c["avg_days_to_cut"], 2.0)
+    assert (d["homes"], d["homes_with_cut"], d["share_with_cut"], d["avg_days_to_cut"]) == (1, 0, 0.0, None)
