@@ -5,73 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatemill.operators.components import connected_components
 from estatemill.plans.properties import table_after_load
 from estatemill.schema import KEY_COLUMNS
+from estatemill.sources.tables import stored
 
 
-def identity_clusters_of(table: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def identity_clusters_of(table: DataFrame) -> DataFrame:
     """Connected components of rows linked by an equal link or a shared photo URL.
 
-    The graph is bipartite: a row joins the tokens (its link, each photo URL) it carries, so a
-    photo on many rows costs one edge per row, never all pairs.  Each round moves the smallest
-    label from rows to tokens and back with two grouped minimums, and also lets each row take
-    the label of the row its label names (pointer jumping), so a long chain of linked rows
-    settles in far fewer rounds than its length.  A label is always a row of the same
-    component and never grows, so the rounds end with every row labelled by the smallest row
-    of its component.  Labels are checkpointed every round to keep the plan short.
-    ``cluster`` is the smallest ``APN|county`` of the component in binary order; ``size`` its
-    number of rows.  Rounds run until no label changes; with ``max_rounds`` set, an unsettled
-    labelling after that many rounds raises instead of returning incomplete clusters.
+    Every row that carries a token (its link, or a photo URL) is linked to the smallest row with
+    that token, so a photo on many rows costs one link per row, never all pairs.  ``cluster`` is
+    the smallest ``APN|county`` of the component in binary order; ``size`` its number of rows.
     """
-    rows = table.select(*KEY_COLUMNS, "link", "photos").withColumn(
-        "id", F.concat_ws("|", "APN", "county")
-    )
-    link_tokens = rows.select("id", F.concat(F.lit("l:"), F.col("link")).alias("token")).filter(
-        F.col("link").isNotNull() & (F.col("link") != "")
-    )
+    rows = stored(table.select(*KEY_COLUMNS, "link", "photos"), "identity-rows")
+    node = F.struct(*KEY_COLUMNS)
+    link_tokens = rows.select(node.alias("node"), F.concat(F.lit("l:"), F.col("link")).alias("token")).filter("link != ''")
     photo_tokens = (
-        rows.select("id", F.explode("photos").alias("p"))
-        .filter(F.col("p").isNotNull() & (F.col("p") != ""))
-        .select("id", F.concat(F.lit("p:"), F.col("p")).alias("token"))
-    )
-    edges = link_tokens.unionByName(photo_tokens).distinct().checkpoint()
-    labels = rows.select("id", F.col("id").alias("label")).checkpoint()
-    rounds = 0
-    while True:
-        if max_rounds is not None and rounds >= max_rounds:
-            raise RuntimeError(f"identity labels still changing after {max_rounds} rounds")
-        rounds += 1
-        token_label = edges.join(labels, "id").groupBy("token").agg(F.min("label").alias("label"))
-        pulled = edges.join(token_label, "token").select("id", "label")
-        jumped = (
-            labels.alias("a")
-            .join(labels.alias("b"), F.col("a.label") == F.col("b.id"))
-            .select(F.col("a.id").alias("id"), F.col("b.label").alias("label"))
-        )
-        new_labels = (
-            labels.unionByName(pulled)
-            .unionByName(jumped)
-            .groupBy("id")
-            .agg(F.min("label").alias("label"))
-            .checkpoint()
-        )
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), "id")
-            .filter(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return (
-        rows.select(*KEY_COLUMNS, "id")
-        .join(labels, "id")
-        .join(sizes, "label")
-        .select(*KEY_COLUMNS, F.col("label").alias("cluster"), F.col("size").cast("bigint"))
+        rows.select(node.alias("node"), F.explode("photos").alias("p"))
+        .filter("p != ''")
+        .select("node", F.concat(F.lit("p:"), F.col("p")).alias("token"))
     )
+    tokens = link_tokens.unionByName(photo_tokens)
+    first = tokens.groupBy("token").agg(F.min("node").alias("first"))
+    components = connected_components(tokens.join(first, "token"), "node", "first")
+    named = rows.select(node.alias("node"), F.concat_ws("|", *KEY_COLUMNS).alias("id")).join(components, "node", "left")
+    named = named.withColumn("component", F.coalesce("component", "node"))
+    clusters = named.groupBy("component").agg(F.min("id").alias("cluster"), F.count(F.lit(1)).alias("size"))
+    return named.join(clusters, "component").select(*[F.col(f"node.{c}").alias(c) for c in KEY_COLUMNS], "cluster", "size")
 
 
 def property_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,23 +20,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def work_dir(spark: SparkSession, explicit: str | None = None) -> str:
-    """Shared folder for checkpoints, change tables and quarantines.
+    """Shared folder for intermediate tables, stream checkpoints, change sets and quarantines.
 
-    Uses ``explicit`` when given, else the cluster's ``spark.checkpoint.dir``.  There is no
-    machine-local fallback: on a cluster every executor must see the same folder.
+    Uses ``explicit`` when given, else the cluster's ``spark.checkpoint.dir``, else a folder in
+    the session's warehouse.  Executors share all of these; a machine-local folder is never used.
     """
     if explicit:
         return explicit.rstrip("/")
-    configured = (
-        spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-        or spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-    )
-    if not configured:
-        raise RuntimeError(
-            "No work folder: pass one explicitly or set spark.checkpoint.dir to a shared path"
-        )
-    return configured.rstrip("/")
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    return (configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/work").rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str, base: str | None = None) -> str:
@@ -44,6 +36,17 @@ def fresh_dir(spark: SparkSession, purpose: str, base: str | None = None) -> str
     return f"{work_dir(spark, base)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once under the work folder and read back.
+
+    Later steps read the files instead of repeating the work, also after an executor is lost,
+    and the planner knows the table's size.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path a file stream can watch: folders as they are, a single file as a one-file glob.
 
