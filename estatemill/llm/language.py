@@ -22,6 +22,7 @@ from estatemill.sources.tables import table_path
 BUCKET_BITS = 14
 BYTES_AT_ONCE = 1 << 20
 UNKNOWN = "und"
+CLEARLY = 5  # more wrong than right predictions that a rejection needs
 
 _NOT_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha() and not chr(b).isspace())
 _SPACES = bytes(32 if b < 128 and chr(b).isspace() else b for b in range(256))
@@ -74,8 +75,8 @@ def _softmax(z: np.ndarray) -> np.ndarray:
 def train(texts: list[str], languages: list[str], dim: int = 16, epochs: int = 12, rate: float = 0.5, batch: int = 32, seed: int = 7) -> LanguageModel:
     """Fit on labelled texts; every fifth one only calibrates the rejection.
 
-    A prediction is rejected if its probability is one at which the calibration texts were wrong
-    more often than right.
+    Those are tried in snippets of three words, where mistakes do happen.  A prediction is rejected
+    if its probability is one at which the snippets were wrong clearly more often than right.
     """
     names = sorted(set(languages))
     if not names:
@@ -103,9 +104,10 @@ def train(texts: list[str], languages: list[str], dim: int = 16, epochs: int = 1
             bias -= step * error.sum(axis=0)
             np.add.at(table, buckets, -step * np.repeat(pull, sizes, axis=0) * 8)
     model = LanguageModel(names, (table @ layer).astype(np.float32), bias)
-    tried = sorted((p, name == languages[i]) for i in held for name, p in [model.predict(texts[i])])
+    snippets = [(" ".join(words[at : at + 3]), languages[i]) for i in held for words in [texts[i].split()] for at in range(0, len(words), 3)]
+    tried = sorted((p, name == truth) for snippet, truth in snippets for name, p in [model.predict(snippet)] if p > 0)
     balance = np.cumsum([-1 if right else 1 for _, right in tried])
-    if len(balance) and balance.max() > 0:
+    if len(balance) and balance.max() >= CLEARLY:
         model.reject_below = tried[int(balance.argmax())][0]
     return model
 
