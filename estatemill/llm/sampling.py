@@ -24,3 +24,20 @@ def passages(rows: DataFrame, text: str, each: int, words: int, keep: list[str],
     split = rows.select(*keep, key, F.split(F.trim(text), r"\s+").alias("_words"), F.explode(F.sequence(F.lit(1), F.lit(each))).alias("_n"))
     start = F.pmod(F.xxhash64(key, "_n"), F.greatest(F.lit(1), F.size("_words") - words + 1)).cast("int") + 1
     return split.select(*keep, F.array_join(F.slice("_words", start, words), " ").alias(text))
+
+
+def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, per_class: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key``, ``text`` and ``label`` of a bounded sample of documents, about ``per_class`` for each label.
+
+    Of several labels for one id the largest counts.  The sample of labels is bounded, so it goes
+    to every task and the documents stay where they are.
+    """
+    known = labels.filter(F.col(key).isNotNull()).groupBy(key).agg(F.max(label).alias(label))
+    chosen = labelled_sample(known, label, per_class, key)
+    return docs.select(key, F.coalesce(text, F.lit("")).alias(text)).join(F.broadcast(chosen), key)
+
+
+def class_share(labels: DataFrame, label: str) -> float:
+    """Share of label 1 among the rows that have a label; one half if there are none."""
+    share = labels.agg(F.avg(label)).first()[0]
+    return 0.5 if share is None else float(share)
