@@ -3,7 +3,7 @@
 Each operator takes the output of :func:`estatemill.operators.pages.extract_pages` (or raw
 pages, which it parses) and stays a projection, an explode or a keyed reduction.  Section
 fields are picked from the parsed (label, value) pairs with native expressions, using label
-rules read from a small, size-checked label table.
+rules read from the label table.
 """
 
 from __future__ import annotations
@@ -14,26 +14,22 @@ from pyspark.sql import functions as F
 from estatemill.functions.cleaning import compact_photos as compact_photos_col
 from estatemill.operators.pages import CONTAINERS, LABEL_TRIM, extract_pages, first_pair_value
 from estatemill.operators.profile import DEFAULT_PROFILE, SiteProfile
+from estatemill.sources.tables import stored
 from estatemill.schema import CARD_FIELDS, SECTION_FIELDS, SECTIONS, WIRE_FIELDS
 
 PAGE_KEY = ["crawl_id", "url", "fetched_at"]
 
-# A label table larger than this is not a label table; refuse to inline it into expressions.
-MAX_LABEL_RULES = 10_000
 
-
-def label_rules(field_labels: DataFrame, max_rules: int = MAX_LABEL_RULES) -> dict[tuple[str, str], list[str]]:
+def label_rules(field_labels: DataFrame) -> dict[tuple[str, str], list[str]]:
     """Normalised labels naming each (section, field), from the label table.
 
-    The table is configuration (a few dozen rows that do not grow with the data); its size is
-    checked before it is brought to the driver and inlined into the extraction expressions.
+    The table is configuration that does not grow with the data: it is read whole and becomes
+    part of the extraction expressions.
     """
     norm = field_labels.select(
         "section", "field", F.lower(F.regexp_replace("label", LABEL_TRIM, "")).alias("label")
     ).distinct()
-    rows = norm.limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"label table has more than {max_rules} rows")
+    rows = norm.collect()
     rules: dict[tuple[str, str], list[str]] = {}
     for r in rows:
         rules.setdefault((r["section"], r["field"]), []).append(r["label"])
@@ -208,15 +204,13 @@ def page_records(pages: DataFrame, field_labels: DataFrame, profile: SiteProfile
 def cards_and_details(records: DataFrame, crawl_runs: DataFrame) -> DataFrame:
     """Cards of each search url's latest fetch attached to the latest fetch of their detail page.
 
-    One reduction to the latest fetch per (crawl_id, kind, url) serves both kinds; the search
-    and detail branches then read the same shuffle output.
+    One reduction to the latest fetch per (crawl_id, kind, url) serves both kinds.  It is stored
+    once, and the search and detail branches read it, so no page is parsed twice.
     """
-    # The branches split on a copy of ``kind`` carried through the reduction: a filter on the
-    # grouping column itself would be pushed below it, giving each branch its own scan and parse.
-    latest = latest_fetch(records.withColumn("_kind", F.col("kind")), ["crawl_id", "kind", "url"])
-    search = latest.filter(F.col("_kind") == "search").select("crawl_id", "url", "fetched_at", "cards")
+    latest = stored(latest_fetch(records, ["crawl_id", "kind", "url"]), "latest-pages")
+    search = latest.filter(F.col("kind") == "search").select("crawl_id", "url", "fetched_at", "cards")
     cards = with_links(card_rows(search), crawl_runs)
-    details = latest.filter(F.col("_kind") == "detail").drop("kind", "_kind", "cards")
+    details = latest.filter(F.col("kind") == "detail").drop("kind", "cards")
     return join_latest_details(cards, details)
 
 

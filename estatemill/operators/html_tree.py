@@ -99,6 +99,17 @@ class Element:
         return "".join(parts)
 
 
+_ROW_GROUPS = ("tbody", "thead", "tfoot")
+# What a start tag closes if still open, and where the search for it ends.
+CLOSES_IN_TABLE = {
+    "td": (("td", "th"), ("tr", "table")),
+    "th": (("td", "th"), ("tr", "table")),
+    "tr": (("tr",), ("table",)),
+    **{group: (_ROW_GROUPS + ("tr",), ("table",)) for group in _ROW_GROUPS},
+    "option": (("option",), ("select",)),
+}
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self, source: str):
         super().__init__(convert_charrefs=True)
@@ -139,6 +150,16 @@ class _TreeBuilder(HTMLParser):
                     break
                 if t in ("ul", "ol", "dl") or t in P_SCOPE_BOUNDARY:
                     break
+        if tag in CLOSES_IN_TABLE:
+            closed, within = CLOSES_IN_TABLE[tag]
+            found = None
+            for i in range(len(self.stack) - 1, 0, -1):
+                if self.stack[i].tag in within:
+                    break
+                if self.stack[i].tag in closed:
+                    found = i
+            if found is not None:
+                self._close_to(found, start)
         values: dict[str, str] = {}
         for name, value in attrs:
             if name not in values:

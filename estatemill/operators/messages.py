@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatemill.functions.casting import type_listing
-from estatemill.sources.tables import spread
+from estatemill.functions.json_text import numbers_as_written, single_json
 from estatemill.schema import (
     KEY_COLUMNS,
     LISTING_TOPIC,
@@ -95,12 +95,11 @@ def classify_messages(envelopes: DataFrame) -> DataFrame:
     of the wire shapes, invalid UTF-8 included) and ``missing_key`` (APN or county absent, null
     or '').  JSON keys are case-sensitive and unknown keys are ignored.
     """
-    envelopes = envelopes if envelopes.isStreaming else spread(envelopes)
     text = payload_text(F.col("value"))
     empty = F.col("value").isNull() | (F.length(F.col("value")) == 0)
     parsed = envelopes.withColumns({"payload": text, "_empty": empty})
     # A payload that is not a JSON object gives a NULL struct.
-    parsed = parsed.withColumn("_v", F.try_parse_json(F.col("payload")))
+    parsed = parsed.withColumn("_v", single_json(F.col("payload")))
     parsed = parsed.withColumn("_f", F.try_variant_get(F.col("_v"), "$", _WIRE_VARIANTS))
     f = F.col("_f")
     is_object = json_object_text(F.col("payload")) & f.isNotNull()
@@ -108,7 +107,11 @@ def classify_messages(envelopes: DataFrame) -> DataFrame:
     field_checks = F.array(*[_field_ok(f, name) for name in WIRE_FIELDS])
     shapes_ok = is_object & ~F.array_contains(field_checks, False)
     parsed = parsed.withColumn("_wf", F.coalesce(shapes_ok, F.lit(False)) & ~F.col("_empty"))
-    parsed = parsed.withColumn("_t", F.when(F.col("_wf"), F.try_variant_get(F.col("_v"), "$", _WIRE_TYPES)))
+    # A number's text is read from a second parse with the numbers in quotes; few payloads need it.
+    kinds = F.array(*[F.schema_of_variant(f[name]) for name in WIRE_TEXT_FIELDS])
+    has_number = F.exists(kinds, lambda k: ~k.isin("STRING", "VOID"))
+    text_of = F.when(has_number, single_json(numbers_as_written(F.col("payload")))).otherwise(F.col("_v"))
+    parsed = parsed.withColumn("_t", F.when(F.col("_wf"), F.try_variant_get(text_of, "$", _WIRE_TYPES)))
     fields = {name: F.col("_t")[name] for name in WIRE_FIELDS}
     fields["corrupt_record"] = F.when(~F.col("_empty") & ~F.col("_wf"), F.col("payload"))
     out = parsed.withColumns(fields)

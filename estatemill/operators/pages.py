@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from estatemill.operators.html_tree import Element, inner_html, parse_html
 from estatemill.operators.profile import DEFAULT_PROFILE, SiteProfile
 from estatemill.schema import SECTIONS
-from estatemill.sources.tables import spread
 
 CONTAINERS = ["results", "gallery"] + SECTIONS
 
@@ -166,7 +165,7 @@ def extract_pages(
             )
 
     ship_by_value()
-    return spread(pages).mapInArrow(run, f"{keep_ddl}, {extra_ddl}")
+    return pages.mapInArrow(run, f"{keep_ddl}, {extra_ddl}")
 
 
 def ship_by_value() -> None:

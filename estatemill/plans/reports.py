@@ -96,7 +96,7 @@ def photo_reuse_across_properties(spark: SparkSession, data_dir: str) -> DataFra
 
 def generated_key_homes_of(table: DataFrame) -> DataFrame:
     """Links held by two or more rows whose parcel number is not all ASCII digits."""
-    generated = table.filter(~F.col("APN").rlike("^[0-9]+$") & F.col("link").isNotNull())
+    generated = table.filter(~F.col("APN").rlike(r"^[0-9]+\z") & F.col("link").isNotNull())
     return (
         generated.groupBy("link")
         .agg(F.count(F.lit(1)).alias("keys"), F.sort_array(F.collect_list("APN")).alias("apns"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,17 +79,10 @@ def ensure_property_table(spark: SparkSession, name: str, location: str | None =
 
 
 def ensure_stored_property_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table of ``data_dir`` registered in the catalog (created if absent)."""
-    return ensure_property_table(spark, "listings.properties_current", table_path(data_dir, "properties_current"))
+    """The stored table of ``data_dir`` registered in the catalog (created if absent).
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """At least one task per core for CPU-heavy per-row work when the scan yields fewer splits.
-
-    Large inputs already arrive in many file splits and are left alone; a small input stored
-    as one row group would otherwise be processed on a single core.
+    The catalog name is derived from the location, so tables of different folders stay apart.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    location = table_path(data_dir, "properties_current")
+    name = f"listings.properties_{hashlib.md5(location.encode()).hexdigest()[:12]}"
+    return ensure_property_table(spark, name, location)
