@@ -10,7 +10,8 @@ shuffle ever moves page bodies.
 
 from __future__ import annotations
 
-from typing import Iterator
+import sys
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -168,14 +169,16 @@ def extract_pages(
     return pages.mapInArrow(run, f"{keep_ddl}, {extra_ddl}")
 
 
-def ship_by_value() -> None:
-    """Send this package's code to Python workers inside the task closure.
+def ship_by_value(*functions: Callable) -> None:
+    """Send this package's code, and the modules of ``functions``, to Python workers with each task.
 
-    Workers then need no installed copy of the package, wherever the driver was started.
+    Workers then need no installed copy of them, wherever the driver was started.
     """
     import estatemill
 
-    cloudpickle.register_pickle_by_value(estatemill)
+    for module in (estatemill, *(sys.modules[f.__module__] for f in functions)):
+        if module.__name__ != "__main__":  # sent by value anyway
+            cloudpickle.register_pickle_by_value(module)
 
 
 def first_pair_value(pairs: str, labels: list[str]):

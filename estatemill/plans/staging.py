@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from estatemill.functions import cleaning as C
 from estatemill.operators.messages import encode_listings as encode
-from estatemill.sources.messages import listing_envelopes_of
-from estatemill.sources.tables import read_table
+from estatemill.schema import ENVELOPE_SCHEMA
+from estatemill.sources import messages
+from estatemill.sources.tables import fresh_dir, read_table
 
 LINEAGE = ["crawl_id", "card_pos"]
 
@@ -84,5 +85,7 @@ def encode_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Envelopes for every cleaned staged listing, keyed by (APN, county), stamped with fetched_at."""
-    return listing_envelopes_of(clean_listings(spark, data_dir), time_col="fetched_at")
+    """Every cleaned staged listing published to a new topic folder, and its envelopes read back."""
+    topic = fresh_dir(spark, "topic")
+    messages.publish_listings(clean_listings(spark, data_dir), topic, time_col="fetched_at")
+    return spark.read.schema(ENVELOPE_SCHEMA).parquet(topic)

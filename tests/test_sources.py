@@ -4,6 +4,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from estatemill.operators.messages import parse_listings
+from estatemill.plans import staging
+from estatemill.schema import WIRE_FIELDS
 from estatemill.functions.casting import type_listing
 from estatemill.plans import properties as P
 from estatemill.sources.pages import MANIFEST_SCHEMA, read_page_files, read_pages
@@ -60,3 +63,12 @@ def test_consumer_batch_metrics_add_up(spark, sf001):
     incremental_load(spark, f"{sf001}/listing_messages.parquet", store, fresh_dir(spark, "ckpt"))
     total = store.batch_metrics().agg(F.sum("messages")).first()[0]
     assert total == P.counted_envelopes(spark, sf001).count()
+
+
+def test_published_envelopes_hold_every_listing(spark, sf001):
+    listings = staging.clean_listings(spark, sf001)
+    published = staging.publish_listings(spark, sf001)
+    assert published.select("partition", "offset").distinct().count() == listings.count() == published.count()
+    read = parse_listings(published).select("timestamp", *WIRE_FIELDS)
+    sent = listings.select("fetched_at", *WIRE_FIELDS)
+    assert read.exceptAll(sent).count() == sent.exceptAll(read).count() == 0
