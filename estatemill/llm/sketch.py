@@ -43,11 +43,15 @@ def sketch(signed: Column, cells: int) -> Column:
     def add(cell: Column, e: Column) -> Column:
         return F.struct((cell["n"] + e["s"]).alias("n"), cell["x"].bitwiseXOR(e["d"]).alias("x"), cell["h"].bitwiseXOR(_check(e["d"])).alias("h"))
 
-    def part(third: int) -> Column:
-        mine = F.sequence(F.lit(0), F.lit(cells // 3 - 1))
-        return F.transform(mine, lambda c: F.aggregate(F.filter(signed, lambda e: _cell(e["d"], third, cells) == c), empty, add))
+    def all_cells(entries: Column) -> Column:
+        def part(third: int) -> Column:
+            mine = F.sequence(F.lit(0), F.lit(cells // 3 - 1))
+            return F.transform(mine, lambda c: F.aggregate(F.filter(entries, lambda e: _cell(e["d"], third, cells) == c), empty, add))
 
-    return F.concat(part(0), part(1), part(2))
+        return F.concat(part(0), part(1), part(2))
+
+    # As the only element of an array, the entries are worked out once and not again for every cell.
+    return F.element_at(F.transform(F.array(signed), all_cells), 1)
 
 
 def peeled(cells_of: Column, cells: int) -> Column:
@@ -59,17 +63,14 @@ def peeled(cells_of: Column, cells: int) -> Column:
         return F.array_distinct(F.transform(alone, lambda c: F.struct(c["n"].alias("s"), c["x"].alias("d"))))
 
     def take_out(sketched: Column, found: Column) -> Column:
-        def rest(cell: Column, i: Column) -> Column:
-            def mine(e: Column) -> Column:
-                at = F.when(i < third, _cell(e["d"], 0, cells)).when(i < 2 * third, _cell(e["d"], 1, cells) + third).otherwise(_cell(e["d"], 2, cells) + 2 * third)
-                return at == i
-
-            def less(c: Column, e: Column) -> Column:
-                return F.struct((c["n"] - e["s"]).alias("n"), c["x"].bitwiseXOR(e["d"]).alias("x"), c["h"].bitwiseXOR(_check(e["d"])).alias("h"))
+        def less(c: Column, e: Column) -> Column:
+            return F.struct((c["n"] - e["s"]).alias("n"), c["x"].bitwiseXOR(e["d"]).alias("x"), c["h"].bitwiseXOR(_check(e["d"])).alias("h"))
 
-            return F.aggregate(F.filter(found, mine), cell, less)
+        def part(k: int) -> Column:
+            placed = F.slice(sketched, k * third + 1, third)
+            return F.transform(placed, lambda c, i: F.aggregate(F.filter(found, lambda e: _cell(e["d"], k, cells) == i), c, less))
 
-        return F.transform(sketched, rest)
+        return F.concat(part(0), part(1), part(2))
 
     # Even steps look for single digests, odd ones take them out; after a step without any, nothing changes.
     nothing = F.array().cast("array<struct<s: int, d: bigint>>")
