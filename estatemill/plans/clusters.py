@@ -11,14 +11,14 @@ from estatemill.schema import KEY_COLUMNS
 from estatemill.sources.tables import stored
 
 
-def identity_clusters_of(table: DataFrame) -> DataFrame:
-    """Connected components of rows linked by an equal link or a shared photo URL.
+def identity_components(rows: DataFrame) -> DataFrame:
+    """Key columns of every row of ``rows`` and ``component``, the smallest key of its home.
 
-    Every row that carries a token (its link, or a photo URL) is linked to the smallest row with
-    that token, so a photo on many rows costs one link per row, never all pairs.  ``cluster`` is
-    the smallest ``APN|county`` of the component in binary order; ``size`` its number of rows.
+    Rows are the same home if an equal link or a shared photo URL connects them.  Every row that
+    carries a token (its link, or a photo URL) is linked to the smallest row with that token, so a
+    photo on many rows costs one link per row, never all pairs.  ``rows`` is read several times:
+    pass a stored table.
     """
-    rows = stored(table.select(*KEY_COLUMNS, "link", "photos"), "identity-rows")
     node = F.struct(*KEY_COLUMNS)
     link_tokens = rows.select(node.alias("node"), F.concat(F.lit("l:"), F.col("link")).alias("token")).filter("link != ''")
     photo_tokens = (
@@ -29,10 +29,17 @@ def identity_clusters_of(table: DataFrame) -> DataFrame:
     tokens = link_tokens.unionByName(photo_tokens)
     first = tokens.groupBy("token").agg(F.min("node").alias("first"))
     components = connected_components(tokens.join(first, "token"), "node", "first")
-    named = rows.select(node.alias("node"), F.concat_ws("|", *KEY_COLUMNS).alias("id")).join(components, "node", "left")
-    named = named.withColumn("component", F.coalesce("component", "node"))
-    clusters = named.groupBy("component").agg(F.min("id").alias("cluster"), F.count(F.lit(1)).alias("size"))
-    return named.join(clusters, "component").select(*[F.col(f"node.{c}").alias(c) for c in KEY_COLUMNS], "cluster", "size")
+    named = rows.select(node.alias("node")).join(components, "node", "left")
+    return named.select("node.*", F.coalesce("component", "node").alias("component"))
+
+
+def identity_clusters_of(table: DataFrame) -> DataFrame:
+    """Rows that are the same home: ``cluster`` is the smallest ``APN|county`` of a home's rows in
+    binary order, ``size`` their number."""
+    named = identity_components(stored(table.select(*KEY_COLUMNS, "link", "photos"), "identity-rows"))
+    smallest = F.min(F.concat_ws("|", *KEY_COLUMNS)).alias("cluster")
+    clusters = named.groupBy("component").agg(smallest, F.count(F.lit(1)).alias("size"))
+    return named.join(clusters, "component").select(*KEY_COLUMNS, "cluster", "size")
 
 
 def property_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,19 +10,21 @@
   between versions, and by how much.
 * ``days_to_first_price_cut``: per county, how long homes wait from their first sighting to
   their first price cut.
+* ``county_price_index``: asking prices per county and month, comparing each home with itself,
+  so that a changing mix of homes doesn't look like a price change.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estatemill.operators.sequence import keyed_sequence
 from estatemill.plans.history import hour_chunk
 from estatemill.plans.properties import accepted_typed, table_after_load
-from estatemill.plans.reports import MICROS_PER_DAY
+from estatemill.plans.reports import MICROS_PER_DAY, utc_date
 from estatemill.schema import KEY_COLUMNS, ORDER_COLUMNS
 
 # Day bands of a home's listing lifetime: (column, lowest day, highest day or None).
@@ -238,3 +240,34 @@ def price_per_sqft_by_style_of(table: DataFrame, factor: float = SUSPECT_FACTOR)
 
 def price_per_sqft_by_style(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_per_sqft_by_style_of(table_after_load(spark, data_dir, ["price", "finished_sqft", "style"]))
+
+
+def price_index_of(messages: DataFrame) -> DataFrame:
+    """Asking prices per county and month against the month before, comparing each home with itself.
+
+    A home's price in a month is its last one.  ``change`` is the geometric mean over the homes that
+    also had a price in the county's previous month with any; ``price_index`` starts at 100 and
+    follows the changes.
+    """
+    month = F.trunc(utc_date(F.col("timestamp")), "month").alias("month")
+    last = F.max_by("price", F.struct(*ORDER_COLUMNS)).alias("price")
+    prices = messages.filter("price > 0").groupBy("county", "APN", month).agg(last)
+    of_home = Window.partitionBy("county", "APN").orderBy("month")
+    steps = prices.select(
+        "county", "month", F.lag("month").over(of_home).alias("before"),
+        F.ln(F.col("price") / F.lag("price").over(of_home)).alias("step"),
+    )
+    # Homes whose last price is from the same earlier month are summed first; only then is it known
+    # which month came before this one in the county.
+    sums = steps.groupBy("county", "month", "before").agg(F.count("step").alias("n"), F.sum("step").alias("s"))
+    per_month = sums.groupBy("county", "month").agg(F.max_by(F.struct("before", "n", "s"), "before").alias("p"))
+    of_county = Window.partitionBy("county").orderBy("month")
+    paired = F.col("p.before") == F.lag("month").over(of_county)
+    log_change = F.when(paired, F.col("p.s") / F.col("p.n"))
+    out = per_month.select("county", "month", F.when(paired, F.col("p.n")).otherwise(0).cast("bigint").alias("pairs"), log_change.alias("c"))
+    index = 100 * F.exp(F.coalesce(F.sum("c").over(of_county), F.lit(0.0)))
+    return out.select("county", "month", "pairs", F.exp("c").alias("change"), index.alias("price_index"))
+
+
+def county_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_index_of(accepted_typed(spark, data_dir, dedupe=False))
