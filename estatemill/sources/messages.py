@@ -8,9 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from estatemill.operators.messages import encode_listings, message_key
 from estatemill.schema import ENVELOPE_SCHEMA, LISTING_TOPIC
+
+HEADERS_TYPE = T.ArrayType(T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())]))
 from estatemill.sources.tables import stream_path
 
 
@@ -19,22 +22,28 @@ def listing_envelopes_of(
     time_col: str = "fetched_at",
     topic: str = LISTING_TOPIC,
     partitions: int = 16,
+    header_cols: list[str] | None = None,
+    first_offset: int = 0,
 ) -> DataFrame:
     """Envelopes for cleaned wire listings.
 
     ``key`` is the JSON of (APN, county), so all messages of one property share a key and a
     topic partition.  ``timestamp`` is the listing's ``time_col``.  ``partition`` is a hash of
-    the key and ``offset`` a unique id within the written set, as a broker would assign.
+    the key and ``offset`` a unique id from ``first_offset`` on, as a broker would assign.
+    ``header_cols`` are columns that travel beside the listing as message headers.
     """
     key = message_key(F.col("APN"), F.col("county"))
-    value_df = encode_listings(wire.withColumn("_key", key), keep=["_key", time_col])
+    headers = [F.struct(F.lit(c).alias("key"), F.col(c).cast("string").cast("binary").alias("value")) for c in header_cols or []]
+    keyed = wire.withColumns({"_key": key, "_headers": F.array(*headers)})
+    value_df = encode_listings(keyed, keep=["_key", "_headers", time_col])
     return value_df.select(
         F.col("_key").alias("key"),
         "value",
         F.lit(topic).alias("topic"),
         F.pmod(F.xxhash64("_key"), F.lit(partitions)).cast("int").alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id() + first_offset).alias("offset"),
         F.col(time_col).alias("timestamp"),
+        *([F.col("_headers").alias("headers")] if headers else []),
     )
 
 
@@ -45,21 +54,24 @@ def publish_listings(
     options: dict[str, str] | None = None,
     time_col: str = "fetched_at",
     topic: str = LISTING_TOPIC,
+    header_cols: list[str] | None = None,
+    first_offset: int = 0,
+    mode: str = "append",
 ) -> None:
     """Write cleaned listings as keyed JSON messages.
 
     ``fmt='kafka'`` sends them to the broker named in ``options`` (``kafka.bootstrap.servers``)
-    with the topic's name as ``topic``; any other format appends envelope files under
-    ``target``.  A failed send fails the job: errors are reported, never ignored.
+    with the topic's name as ``topic``; any other format writes envelope files under
+    ``target``, by default beside those already there.  A failed send fails the job: errors are reported, never ignored.
     """
-    env = listing_envelopes_of(wire, time_col=time_col, topic=topic)
+    env = listing_envelopes_of(wire, time_col=time_col, topic=topic, header_cols=header_cols, first_offset=first_offset)
     if fmt == "kafka":
-        writer = env.select("key", "value", "topic").write.format("kafka")
+        writer = env.drop("partition", "offset", "timestamp").write.format("kafka")
         for k, v in (options or {}).items():
             writer = writer.option(k, v)
         writer.save()
         return
-    env.write.mode("append").format(fmt).save(target)
+    env.write.mode(mode).format(fmt).save(target)
 
 
 def read_listing_stream(
@@ -69,24 +81,28 @@ def read_listing_stream(
     options: dict[str, str] | None = None,
     topic: str = LISTING_TOPIC,
     max_files_per_trigger: int | None = None,
+    headers: bool = False,
 ) -> DataFrame:
     """Subscribe to the listing topic from the earliest message; envelopes with a fixed schema.
 
     With ``fmt='kafka'`` this is Spark's Kafka source subscribed to ``topic`` from the earliest
     offsets (``source`` names the bootstrap servers).  Otherwise ``source`` is a folder of
-    envelope files read as a file stream; envelopes of other topics are dropped.
+    envelope files read as a file stream; envelopes of other topics are dropped.  ``headers``
+    adds the message headers.
     """
+    schema = T.StructType([*ENVELOPE_SCHEMA.fields, *([T.StructField("headers", HEADERS_TYPE)] if headers else [])])
     if fmt == "kafka":
         reader = (
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", source)
             .option("subscribe", topic)
             .option("startingOffsets", "earliest")
+            .option("includeHeaders", headers)
         )
         for k, v in (options or {}).items():
             reader = reader.option(k, v)
-        return reader.load().select(*[f.name for f in ENVELOPE_SCHEMA.fields])
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA).format(fmt)
+        return reader.load().select(*schema.names)
+    reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     for k, v in (options or {}).items():

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from estatemill.functions.casting import type_listing
 from estatemill.operators import messages as M
-from estatemill.plans.history import price_changes_of, sessions_of
+from estatemill.plans.history import sessions_of
 from estatemill.schema import ENVELOPE_SCHEMA, TABLE_COLUMNS
 from estatemill.sources.messages import read_listing_stream
+from estatemill.sources.pages import read_pages
 from estatemill.sources.tables import fresh_dir, read_table, table_path
+from estatemill.streaming import pages
+from estatemill.streaming.alerts import log_price_alerts, standing_alerts
 from estatemill.streaming.consume import incremental_load, write_property_stream
 from estatemill.streaming.store import PropertyStore
 
@@ -155,20 +158,19 @@ def stream_listing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_price_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price changes between consecutive versions, over every message the stream has loaded.
+    """Price alerts that stand after the whole stream; each batch sends its own as it is processed."""
+    return standing_alerts(log_price_alerts(spark, table_path(data_dir, "listing_messages"), fresh_dir(spark, "alerts")))
 
-    Alerts are derived from the store's ordered versions, so one made obsolete by a late
-    message is corrected rather than left behind.
-    """
-    store = loaded_store(spark, data_dir, with_stored_table=False)
-    return price_changes_of(store.changes())
+
+def stream_page_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable and unusable pages per crawl, counted anew with every batch of captured pages."""
+    captured = read_pages(spark, table_path(data_dir, "crawl_pages"), streaming=True)
+    return spark.read.parquet(_complete_to_files(pages.page_health(captured), spark, "page-health"))
 
 
 def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page ingestion run as a stream over the captured pages; the accepted listings."""
-    from estatemill.streaming.pages import stream_ingest_pages as run
-
-    return run(
+    return pages.stream_ingest_pages(
         spark,
         table_path(data_dir, "crawl_pages"),
         read_table(spark, data_dir, "crawl_runs"),

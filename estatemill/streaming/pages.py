@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatemill.operators.extract import page_records
+from estatemill.operators.extract import PAGE_KEY, page_records
+from estatemill.operators.pages import extract_pages
 from estatemill.plans.ingest import accepted_listings, outcomes_from_records, page_rejects
+from estatemill.schema import SECTIONS
 from estatemill.sources.pages import read_pages
 from estatemill.streaming.store import load_id_for, path_exists
 
@@ -88,3 +90,23 @@ def final_listings(spark: SparkSession, root: str, crawl_runs: DataFrame, field_
     """Accepted listings over every stored parsed page, by the batch rules."""
     records = spark.read.parquet(f"{root.rstrip('/')}/records").drop("load_id", "batch_id")
     return accepted_listings(outcomes_from_records(records, crawl_runs))
+
+
+def page_health(pages: DataFrame) -> DataFrame:
+    """Per crawl, how many captured pages have what later steps need; batch or stream.
+
+    A search page needs its results, a detail page all four sections.  ``blocked`` pages have none of
+    it, ``incomplete`` ones some.  A fetch captured twice counts once: on a stream, the ids of all
+    fetches are kept as state, so that a repeat is known however late it comes.
+    """
+    wanted = extract_pages(pages.filter(F.col("kind").isin("search", "detail")))
+    found = F.when(F.col("kind") == "search", F.array("has_results")).otherwise(F.array(*[f"has_{s}" for s in SECTIONS]))
+    fetches = wanted.select(*PAGE_KEY, found.alias("found")).dropDuplicates(PAGE_KEY)
+    some, all_ = F.exists("found", lambda f: f), F.forall("found", lambda f: f)
+    return fetches.groupBy("crawl_id").agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.count_if(all_).alias("usable"),
+        F.count_if(some & ~all_).alias("incomplete"),
+        F.count_if(~some).alias("blocked"),
+        F.count_if(some.isNull()).alias("no_html"),
+    )
