@@ -154,11 +154,10 @@ def accepted_typed_messages(envelopes: DataFrame, dedupe: bool = True) -> DataFr
     ``dedupe`` drops envelopes captured twice; a consumer that only keeps the newest row per
     key may skip it, because identical envelopes cannot change a maximum.
     """
-    env = listing_envelopes(envelopes)
-    if dedupe:
-        env = distinct_envelopes(env)
-    accepted, _ = split_rejects(classify_messages(env))
-    return type_listing(project_properties(accepted)).select(*TABLE_COLUMNS)
+    accepted, _ = split_rejects(classify_messages(listing_envelopes(envelopes)))
+    typed = type_listing(project_properties(accepted)).select(*TABLE_COLUMNS)
+    # Copies go after parsing, so that only the columns in use are shuffled, not whole payloads.
+    return typed.dropDuplicates(["partition", "offset"]) if dedupe else typed
 
 
 def message_rejects(classified: DataFrame) -> DataFrame:

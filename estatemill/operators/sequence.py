@@ -37,12 +37,13 @@ def keyed_sequence(
     local = local.withColumns({f"_nn_{c}": F.last(c, ignorenulls=True).over(before) for c in nn_cols})
 
     ordering = F.struct(*order)
-    summary_aggs = [F.count(F.lit(1)).alias("_n")]
+    # Summed up from the ranked rows, which already lie together, so both read one shuffle.
+    summary_aggs = [F.max("_rn").cast("bigint").alias("_n")]
     summary_aggs += [F.max_by(F.col(c), ordering).alias(f"_last_{c}") for c in lag_cols]
     summary_aggs += [
         F.max_by(F.col(c), F.when(F.col(c).isNotNull(), ordering)).alias(f"_lastnn_{c}") for c in nn_cols
     ]
-    summary = rows.groupBy(*keys, "_chunk").agg(*summary_aggs)
+    summary = local.groupBy(*keys, "_chunk").agg(*summary_aggs)
     over_chunks = Window.partitionBy(*keys).orderBy("_chunk")
     earlier = over_chunks.rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(

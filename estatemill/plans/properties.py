@@ -26,7 +26,11 @@ def counted_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.classify_messages(counted_envelopes(spark, data_dir))
+    """Classified listing-topic envelopes, each once.
+
+    Copies go after parsing, so that only the columns in use are shuffled, not whole payloads.
+    """
+    return M.distinct_envelopes(M.classify_messages(M.listing_envelopes(envelopes(spark, data_dir))))
 
 
 def decode_payload(spark: SparkSession, data_dir: str) -> DataFrame:

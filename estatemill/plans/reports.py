@@ -110,11 +110,9 @@ def generated_key_homes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_properties_of(table: DataFrame, days: int = 30) -> DataFrame:
     """Rows not seen for more than ``days`` days before the newest row of the table."""
-    t_max = table.agg(F.max(F.unix_micros("timestamp")).alias("m")).first()["m"]
-    if t_max is None:
-        return table.select(*KEY_COLUMNS, "timestamp", F.lit(None).cast("int").alias("days_stale")).limit(0)
-    age = F.lit(t_max) - F.unix_micros("timestamp")
-    return table.filter(age > days * MICROS_PER_DAY).select(
+    newest = table.agg(F.max("timestamp").alias("_newest"))
+    age = F.unix_micros("_newest") - F.unix_micros("timestamp")
+    return table.select(*KEY_COLUMNS, "timestamp").join(F.broadcast(newest)).filter(age > days * MICROS_PER_DAY).select(
         *KEY_COLUMNS, "timestamp", F.floor(age / MICROS_PER_DAY).cast("int").alias("days_stale")
     )
 
@@ -186,14 +184,12 @@ def frequent_homes_of(messages: DataFrame, share: float = 0.01) -> DataFrame:
     """Properties that each take at least ``share`` of all accepted messages, with their share.
 
     Counts are exact: a grouped count combines map-side, so even the hottest key costs one row
-    per task in the shuffle.  The total is a single scalar.
+    per task in the shuffle.  The total, one row, is summed from the same counts.
     """
     per_key = messages.groupBy(*KEY_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    total = messages.count()
-    if total == 0:
-        return per_key.select(*KEY_COLUMNS, F.lit(None).cast("double").alias("share_estimate")).limit(0)
-    return per_key.filter(F.col("n") >= F.lit(share * total)).select(
-        *KEY_COLUMNS, (F.col("n") / F.lit(total)).alias("share_estimate")
+    total = per_key.agg(F.sum("n").alias("total"))
+    return per_key.join(F.broadcast(total)).filter(F.col("n") >= share * F.col("total")).select(
+        *KEY_COLUMNS, (F.col("n") / F.col("total")).alias("share_estimate")
     )
 
 
