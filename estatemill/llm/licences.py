@@ -1,79 +1,98 @@
 """Licence scan by canonical digests.
 
 Two copies of a licence rarely agree in every character.  A text is therefore brought to a canonical
-form first: lower case, no copyright lines, one spelling of words that are written in several
-ways, and no punctuation.  The digest of the whole canonical text is then joined to the digests
-of known licences.  Every line of a document is looked up in the same way, so that a one-line
+form first: lower case, words only, one spelling of words that are written in several ways, and
+without the title and copyright statements above it or the instructions for use below it.  Line
+breaks leave no trace in it.  The digest of the whole canonical text is then joined to the digests of
+known licences.  Every line and paragraph of a document is looked up in the same way, so that a
 licence notice inside a longer document is found too.
+
+The known texts are in the folder ``licence_texts``: full texts named by their SPDX identifier, and
+tables of customary notices and of identifiers.
 """
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatemill.sources.tables import table_path
 
-# Licence texts and customary notices by SPDX identifier.
-KNOWN_TEXTS = [
-    (
-        "MIT",
-        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
-rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
-persons to whom the Software is furnished to do so, subject to the following conditions:
-
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
-Software.
-
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
-WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
-COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
-OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
-    ),
-    (
-        "ISC",
-        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
-granted, provided that the above copyright notice and this permission notice appear in all copies.
-
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
-IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
-INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
-ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
-THIS SOFTWARE.""",
-    ),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");'),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC0-1.0", "Licensed under CC0 1.0."),
-]
 
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(?:copyright\b|©|\(c\)|all rights reserved)[^\n]*$"
-# Spellings that mean the same, each brought to the second form.
+def known_texts() -> list[tuple[str, str]]:
+    """SPDX identifier and text of every known licence text, then of every notice."""
+    stored = sorted(files(__package__).joinpath("licence_texts").iterdir(), key=lambda f: f.name)
+    full = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in stored if f.name.endswith(".txt")]
+    notices = [line.split("\t") for f in stored if f.name.endswith(".tsv") for line in f.read_text("utf-8").splitlines()]
+    return full + [(licence, text) for licence, text in notices]
+
+
+KNOWN_TEXTS = known_texts()
+
+# Spellings that mean the same, each brought to the second form; they apply to words with one space between.
 SPELLINGS = [
     (r"\blicence", "license"),
-    (r"\bsub-licen", "sublicen"),
-    (r"\bnon-infringement", "noninfringement"),
+    (r"\bsub licen", "sublicen"),
+    (r"\bnon infringement", "noninfringement"),
     (r"\bmerchantibility", "merchantability"),
     (r"\borganisation", "organization"),
     (r"\bcreative commons\b", "cc"),
-    (r"\bv(?:er(?:sion|\.)?)?\s*(?=[0-9])", "version "),
+    (r"\bhttps\b", "http"),
+    (r"\bv(?:er(?:sion)?)? ?(?=[0-9])", "version "),
+    # Who gives the licence, and the numbers of a list that some copies mark by stars.
+    (r"\bneither the names? of .{1,150}? nor the names of (?:its |their )?contributors\b", "neither the name of the holder nor its contributors"),
+    (r"\bprovided by .{1,150}? as is\b", "provided by the holder as is"),
+    (r"\bin no event shall .{1,150}? be liable\b", "in no event shall the holder be liable"),
+    (r"\b[1-3] (?=redistributions (?:of|in) |neither the name )", ""),
 ]
+TITLE = (
+    r"(?:the )?(?:mit|expat|isc|zlib|unlicense|boost software|apache|gnu|(?:new |modified |revised |simplified )?bsd|[0-3] clause bsd)\b"
+    r"(?: [\p{L}\p{N}]+){0,4}? license\b"
+)
+STATEMENT = r"(?:copyright\b|(?:c )?(?:19|20)[0-9]{2}\b|all rights reserved\b)"
+OPENING = (
+    r"permission (?:is hereby granted|to use|is granted)|redistribution and use|everyone is permitted|terms and conditions for use|"
+    r"this software is provided|this is free and unencumbered|(?:licensed|released|distributed) under|"
+    r"this (?:\p{L}+ is licensed|\p{L}+ is free software|source code form)"
+)
+ABOVE = rf"^(?:{TITLE}|{STATEMENT}|.{{1,80}}? copyright (?:c )?(?:19|20)[0-9]{{2}}\b).{{0,1500}}?(?=\b(?:{OPENING})\b)"
+BELOW = r" (?:end of terms and conditions(?:(?: appendix)? how to apply .*)?|copyright (?:c )?(?:19|20)[0-9]{2}\b.{0,100})$"
+
 MARKER = r"(?i)licen[cs]|permission|copyright"  # each known text has one of these words
+IDENTIFIER = "SPDX-License-Identifier: "
+BLANK_LINE = r"\n(?=[^\p{L}\p{N}\n]*(?:\n|\z))"
+SEVERAL_LINES = r"[\p{L}\p{N}][^\n]*\n[^\n]*[\p{L}\p{N}]"
 
 
 def canonical(text: Column) -> Column:
-    """Canonical form of a text; empty if nothing but copyright lines and punctuation is there."""
-    out = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " ")
+    """Canonical form of a text; empty if nothing but punctuation is there."""
+    out = F.trim(F.regexp_replace(F.regexp_replace(F.lower(text), "©", " copyright "), r"[^\p{L}\p{N}]+", " "))
     for spelling, usual in SPELLINGS:
         out = F.regexp_replace(out, spelling, usual)
-    return F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
+    return F.regexp_replace(F.regexp_replace(out, ABOVE, ""), BELOW, "")
+
+
+def identifiers(line: Column) -> Column:
+    """One notice for each licence of the SPDX expression in a line; exceptions to a licence are left out."""
+    stated = F.regexp_extract(line, rf"(?i){IDENTIFIER.strip()}\s*(.*)", 1)
+    stated = F.regexp_replace(F.regexp_replace(stated, r"(?i)\s+with\s+[\w.-]+", ""), r"(?<=[0-9])\+", "-or-later")
+    return F.transform(F.split(stated, r"(?i)\s+(?:and|or)\s+|[()]"), lambda name: F.concat(F.lit(IDENTIFIER), name))
+
+
+def _paragraphs(text: Column) -> Column:
+    """Number of the first line, and digest, of each paragraph of several lines."""
+
+    def numbered(parts: Column) -> Column:
+        def one(part: Column, i: Column) -> Column:
+            first = F.aggregate(F.slice(parts, 1, i), F.lit(1), lambda n, p: n + F.size(F.split(p, "\n"))) + (i > 0).cast("int")
+            return F.when(part.rlike(MARKER) & part.rlike(SEVERAL_LINES), F.struct(first.alias("line"), F.md5(canonical(part)).alias("digest")))
+
+        return F.transform(parts, one)
+
+    # As the only element of an array, the text is split once and not again for every paragraph.
+    return F.flatten(F.transform(F.array(F.split(text, BLANK_LINE)), numbered))
 
 
 def licence_digests(known: DataFrame) -> DataFrame:
@@ -85,15 +104,27 @@ def licence_digests(known: DataFrame) -> DataFrame:
 def find_licences(docs: DataFrame, known: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``licence`` and ``line`` of every licence text in a document.
 
-    ``line`` is 0 if the whole document is the licence, else the number of the line.  Documents
-    without a known licence, null and empty texts included, have no rows; repeated documents and
-    lines each have their own.  Only texts with a word that all licences share are normalised.
+    ``line`` is 0 if the whole document is the licence, else the number of the line, or of the first
+    line of the paragraph.  Documents without a known licence, null and empty texts included, have no
+    rows; repeated documents and lines each have their own.  Only texts with a word that all licences
+    share are normalised.
     """
-    rows = docs.filter(F.col(text).rlike(MARKER)).select(doc_id, F.col(text).alias("_text"))
-    lines = F.transform(F.split("_text", "\n"), lambda s: F.when(s.rlike(MARKER), F.md5(canonical(s))))
-    digests = F.when(F.size(F.split("_text", "\n")) > 1, F.concat(F.array(F.md5(canonical(F.col("_text")))), lines))
-    units = rows.select(doc_id, F.posexplode(F.coalesce(digests, lines)).alias("line", "digest")).filter("digest is not null")
-    return units.join(licence_digests(known), "digest").select(doc_id, "licence", F.col("line").cast("long").alias("line"))
+    rows = docs.filter(F.col(text).rlike(MARKER)).select(doc_id, F.monotonically_increasing_id().alias("_row"), F.col(text).alias("_text"))
+    nothing = F.array().cast("array<struct<line: int, digest: string>>")
+
+    def unit(line: Column, of: Column) -> Column:
+        return F.struct(line.cast("int").alias("line"), F.md5(canonical(of)).alias("digest"))
+
+    def in_line(s: Column, i: Column) -> Column:
+        tagged = F.transform(identifiers(s), lambda name: unit(i + 1, name))
+        return F.when(s.rlike(f"(?i){IDENTIFIER.strip()}"), tagged).when(s.rlike(MARKER), F.array(unit(i + 1, s))).otherwise(nothing)
+
+    units = F.flatten(F.transform(F.split("_text", "\n"), in_line))
+    longer = F.concat(F.array(unit(F.lit(0), F.col("_text"))), units, _paragraphs(F.col("_text")))
+    units = F.when(F.col("_text").contains("\n"), longer).otherwise(units)
+    found = rows.select(doc_id, "_row", F.explode(units).alias("_unit")).filter("_unit is not null").select(doc_id, "_row", "_unit.*")
+    found = found.join(licence_digests(known), "digest").dropDuplicates(["_row", "line", "licence"])
+    return found.select(doc_id, "licence", F.col("line").cast("long").alias("line"))
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

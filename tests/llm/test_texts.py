@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 import zlib
 from itertools import combinations
 
@@ -177,7 +178,7 @@ def test_redaction_replaces_spans_and_nothing_else(spark):
 
 
 def test_licences_are_found_in_other_spellings(spark):
-    mit = licences.KNOWN_TEXTS[0][1]
+    mit = dict(reversed(licences.KNOWN_TEXTS))["MIT"]
     rows = [
         (1, "Copyright (c) 2020 Someone\n\n" + mit.replace("sublicense", "sub-license").upper(), "x"),
         (2, "/* " + mit.replace("\n", "\n * ") + " */", "x"),
@@ -186,3 +187,23 @@ def test_licences_are_found_in_other_spellings(spark):
     ]
     found = licences.find_licences(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(licences.KNOWN_TEXTS, "licence string, text string"))
     assert sorted(map(tuple, found.collect())) == [(1, "MIT", 0), (2, "MIT", 0), (4, "MIT", 2)]
+
+
+def test_full_licence_texts_are_found_at_any_line_width(spark):
+    full = [(name, text) for name, text in licences.KNOWN_TEXTS if len(text) > 600]
+    rows, want = [], []
+    for name, text in full:
+        for width in (60, 70, 72, 76, 78, 80, 100, 10**6):
+            paragraphs = [textwrap.fill(" ".join(p.split()), width) for p in text.split("\n\n")]
+            rows.append((len(rows), "\n\n".join(paragraphs), "x"))
+            want.append(name)
+        rows.append((len(rows), " ".join(text.split()), "x"))
+        want.append(name)
+    for name in ("MIT", "ISC"):
+        text = dict(full)[name]
+        for above in (f"{name} License\n\nCopyright (c) 2020 Someone\n\n", f"The {name} License ({name})\n\nCopyright Someone\nAll rights reserved.\n\n", f"{name} License "):
+            rows.append((len(rows), above + text, "x"))
+            want.append(name)
+    found = licences.find_licences(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(licences.KNOWN_TEXTS, "licence string, text string"))
+    whole = {r["doc_id"]: r["licence"] for r in found.collect() if r["line"] <= 1}
+    assert [whole.get(i) for i in range(len(rows))] == want
