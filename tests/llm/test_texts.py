@@ -191,6 +191,7 @@ def test_licences_are_found_in_other_spellings(spark):
 
 def test_full_licence_texts_are_found_at_any_line_width(spark):
     full = [(name, text) for name, text in licences.KNOWN_TEXTS if len(text) > 600]
+    assert {"MIT", "ISC", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0"} <= {name for name, _ in full}
     rows, want = [], []
     for name, text in full:
         for width in (60, 70, 72, 76, 78, 80, 100, 10**6):
@@ -207,3 +208,23 @@ def test_full_licence_texts_are_found_at_any_line_width(spark):
     found = licences.find_licences(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(licences.KNOWN_TEXTS, "licence string, text string"))
     whole = {r["doc_id"]: r["licence"] for r in found.collect() if r["line"] <= 1}
     assert [whole.get(i) for i in range(len(rows))] == want
+
+
+def test_notices_and_identifiers_are_found_inside_documents(spark):
+    notice = """# A tool.
+#
+# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version 2 of the License, or
+# (at your option) any later version.
+
+print()"""
+    rows = [
+        (1, notice, "x"),
+        (2, "// SPDX-License-Identifier: (GPL-2.0+ WITH Classpath-exception-2.0 OR MIT)\ncode", "x"),
+        (3, "/* SPDX-License-Identifier: GPL-2.0 */", "x"),
+        (4, "Copyright 2020 Someone. Licensed under the Apache License, Version 2.0.", "x"),
+        (5, "A copyright story, by permission.\nNo license.", "x"),
+    ]
+    found = licences.find_licences(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(licences.KNOWN_TEXTS, "licence string, text string"))
+    assert sorted(map(tuple, found.collect())) == [(1, "GPL-2.0-or-later", 3), (2, "GPL-2.0-or-later", 1), (2, "MIT", 1), (3, "GPL-2.0-only", 1), (4, "Apache-2.0", 1)]
