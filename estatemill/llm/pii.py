@@ -191,14 +191,47 @@ def decided(segment: Column, accepted: list[str]) -> Column:
     return F.when(segment["code"].isNull() | segment["code"].isin(accepted), segment["kind"])
 
 
+def _spans(parts: Column, accepted: list[str]) -> Column:
+    """Personal data among segments as (start, -end, kind), positions being code points."""
+    nothing = F.array().cast("array<struct<start: int, back: int, kind: string>>")
+
+    def add(state: Column, s: Column) -> Column:
+        end = state["at"] + F.length(s["text"])
+        span = F.struct(state["at"].alias("start"), (-end).alias("back"), s["kind"].alias("kind"))
+        found = F.when(decided(s, accepted).isNull(), state["found"]).otherwise(F.concat(state["found"], F.array(span)))
+        return F.struct(end.alias("at"), found.alias("found"))
+
+    return F.aggregate(parts, F.struct(F.lit(0).alias("at"), nothing.alias("found")), add, lambda state: state["found"])
+
+
+def _replaced(text: Column, spans: Column) -> Column:
+    """A text with its spans, sorted, replaced by their kind; of spans that overlap, the first names them all."""
+
+    def add(state: Column, s: Column) -> Column:
+        kept = F.substring(text, state["at"] + 1, s["start"] - state["at"])
+        out = F.when(s["start"] < state["at"], state["out"]).otherwise(F.concat(state["out"], F.array(kept, F.concat(F.lit("["), s["kind"], F.lit("]")))))
+        return F.struct(F.greatest(state["at"], -s["back"]).alias("at"), out.alias("out"))
+
+    def finish(state: Column) -> Column:
+        return F.concat(F.array_join(state["out"], ""), F.substring(text, state["at"] + 1, F.length(text)))
+
+    return F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out")), add, finish)
+
+
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with every span of personal data in the text replaced by its kind in brackets.
 
-    Null texts stay null.
+    Each kind is looked for in the whole text, and again in what the kinds before it leave.  Spans
+    that overlap are replaced together.  What only becomes a strict match once its neighbours are gone,
+    like a card number right after a phone number, is replaced last.  Null texts stay null.
     """
     accepted = train_on(stored(docs.select(F.filter(segments(F.col(text)), lambda s: s["code"].isNotNull()).alias("segments")).filter(F.size("segments") > 0), "pii-candidates"))
-    clean = F.transform(segments(F.col(text)), lambda s: F.coalesce(F.concat(F.lit("["), decided(s, accepted), F.lit("]")), s["text"]))
-    return docs.withColumn(text, F.when(F.col(text).isNotNull(), F.array_join(clean, "")))
+    whole = F.col(text)
+    strict = [F.when(whole.rlike(p), _spans(cut(whole, k, p), accepted)) for k, p in BASE_PATTERNS.items()]
+    for more in ([_spans(segments(whole), accepted)], []):
+        spans = F.array_sort(F.flatten(F.array_compact(F.array(*strict, *more))))
+        docs = docs.withColumn(text, F.when(whole.rlike(ANY_SIGN), _replaced(whole, spans)).otherwise(whole))
+    return docs
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:

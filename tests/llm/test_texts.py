@@ -189,6 +189,16 @@ def test_licences_are_found_in_other_spellings(spark):
     assert sorted(map(tuple, found.collect())) == [(1, "MIT", 0), (2, "MIT", 0), (4, "MIT", 2)]
 
 
+def test_redaction_leaves_no_strict_match(spark):
+    rnd = random.Random(8)
+    # Invented phone numbers that look like addresses in part.
+    rows = [(1, "ring +1.415.555.0132 now", "x"), (2, "ring +33.1.42.68.53.00 now", "x")]
+    rows += [(i, "".join(rnd.choices(PIECES, k=rnd.randint(0, 12))), "x") for i in range(10, 1500)]
+    found = {r["doc_id"]: r["text"] for r in pii.redact(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert (found[1], found[2]) == ("ring [phone] now", "ring [phone] now")
+    assert [(text, found[i]) for i, text, _ in rows if strict_spans(found[i])] == []
+
+
 def test_full_licence_texts_are_found_at_any_line_width(spark):
     full = [(name, text) for name, text in licences.KNOWN_TEXTS if len(text) > 600]
     assert {"MIT", "ISC", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0"} <= {name for name, _ in full}
