@@ -28,7 +28,11 @@ def _kept(docs: DataFrame, judge, keep) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told, those without any letter included."""
+    """Drop documents whose language can't be told, those without any letter included.
+
+    If no document states its language, there is nothing to learn from, and only those without any
+    letter are dropped.
+    """
     model = fit_languages(docs)
     return _kept(docs, lambda rows, text: identify_languages(rows, model, text), ~F.col("rejected"))
 

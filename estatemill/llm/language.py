@@ -123,7 +123,8 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", doc_i
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` (its probability) and ``rejected``.
 
-    Texts that are null or have no letter are ``und`` with score 0 and rejected.
+    Texts that are null or have no letter are ``und`` with score 0 and rejected.  If the model knows
+    no language, every text is ``und`` with score 0, but only those without a letter are rejected.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
@@ -132,7 +133,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
         def work(texts):
             found = [known.predict(t) for t in texts]
-            return [f[0] for f in found], [f[1] for f in found], [f[0] == UNKNOWN or f[1] < known.reject_below for f in found]
+            rejected = [f[0] == UNKNOWN or f[1] < known.reject_below for f in found] if known.languages else [not has_letter(t) for t in texts]
+            return [f[0] for f in found], [f[1] for f in found], rejected
 
         return work
 

@@ -69,6 +69,12 @@ def test_every_stage_takes_odd_rows_and_empty_tables(spark, sf01):
         assert corpus_pipeline.pack(spark, docs, sf01).count() == kept
 
 
+def test_documents_without_any_stated_language_are_kept(spark, sf01):
+    rows = [(1, "some words", None, "a", 10, "s"), (2, "12 !?", None, "a", 5, "s"), (3, None, None, "a", None, "s")]
+    kept = corpus_pipeline.identify_language(spark, spark.createDataFrame(rows, COLUMNS), sf01)
+    assert [r["doc_id"] for r in kept.collect()] == [1]
+
+
 def test_pipeline_keeps_most_documents(spark, sf01):
     packed = corpus_pipeline.run(spark, sf01)
     assert 800 <= packed.select("doc_id").distinct().count() < 1000
