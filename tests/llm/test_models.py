@@ -57,6 +57,16 @@ def test_pages_without_an_article_lose_what_their_host_repeats(spark):
     assert sorted(map(tuple, found.collect())) == want
 
 
+def test_a_page_under_two_urls_keeps_its_text(spark):
+    menu = " ".join(f"<div>item{i}</div>" for i in range(12))
+    story = [f"Story {i} " + " ".join(f"w{i}_{j}" for j in range(20)) for i in range(3)]
+    rows = [(i, f"http://h.example/{i}", f"<div>{menu}</div><div>{story[i]}</div>") for i in range(3)]
+    rows += [(3, "http://h.example/0?from=mail", rows[0][2]), (4, "http://h.example/print/0", f"<nav>Back</nav>{rows[0][2]}")]
+    rows += [(5, "http://i.example/0", f"<div>{story[0]}</div>"), (6, "http://i.example/1", f"<div>{story[0]} corrected</div>")]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"), ["page_id"])
+    assert dict(map(tuple, found.collect())) == {0: story[0], 1: story[1], 2: story[2], 3: story[0], 4: story[0], 5: story[0], 6: f"{story[0]} corrected"}
+
+
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, sf01):
     word = "the and of thing with hello world"
     rows = [*ODD, (None, word, "en", "a", 3, "s"), (None, word, "en", "a", 3, "s"), (7, "le la de que du pas une autre chose", "fr", "a", 3, "t")]
