@@ -67,6 +67,17 @@ def test_a_page_under_two_urls_keeps_its_text(spark):
     assert dict(map(tuple, found.collect())) == {0: story[0], 1: story[1], 2: story[2], 3: story[0], 4: story[0], 5: story[0], 6: f"{story[0]} corrected"}
 
 
+def test_articles_lose_what_other_articles_of_their_host_repeat(spark):
+    notice = "Sign up now to get all our stories by mail each morning"
+    story = [" ".join(f"w{i}_{j}" for j in range(60)) for i in range(3)]
+    rows = [(i, f"http://h.example/{i}", f"<article><h1>News</h1><p>{story[i]}</p><div>{notice}</div></article>") for i in range(3)]
+    rows += [(3, "http://h.example/0/new", f"<article><h1>News</h1><p>{story[0]} corrected</p></article>")]
+    rows += [(4, "http://other.example/", f"<article><p>{notice}</p></article>")]
+    found = dict(map(tuple, main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"), ["page_id"]).collect()))
+    assert [found[1], found[2]] == [f"News\n\n{story[1]}", f"News\n\n{story[2]}"]
+    assert story[0] in found[0] and found[3] == f"News\n\n{story[0]} corrected" and found[4] == notice
+
+
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, sf01):
     word = "the and of thing with hello world"
     rows = [*ODD, (None, word, "en", "a", 3, "s"), (None, word, "en", "a", 3, "s"), (7, "le la de que du pas une autre chose", "fr", "a", 3, "t")]
