@@ -6,6 +6,9 @@ texts share.  A cell that holds a single digest gives it away; taking it out of
 frees further ones, until all differing digests are known.  If some stay hidden, a larger sketch is
 tried.  Long texts use one small sketch for every few digests, so the work grows with their length.
 
+A text of few paragraphs also has digests of a few words each.  Two such texts are compared by
+these, as a single change would leave them hardly any paragraph in common.
+
 All of it is column expressions.
 """
 
@@ -17,6 +20,8 @@ from pyspark.sql import functions as F
 from estatemill.sources.tables import stored, table_path
 
 PARAGRAPH = r"[^\n]{1,160}\S*"  # a line, or about 160 characters of a longer one
+FEW_WORDS = r"[^\n]{1,8}\S*"
+FEW_PARAGRAPHS = 3
 DIGESTS_PER_BLOCK = 5
 SIZES = (24, 48, 96)  # cells of a block's sketch, tried in turn
 PRINTED_CELLS = 12
@@ -24,8 +29,22 @@ NEIGHBOURS = (6, 18)  # 64 ids make a chunk, 4096 chunks a larger one (as powers
 
 
 def digests(text: Column) -> Column:
-    """Digests of a text's different paragraphs."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0)), lambda p: F.xxhash64(p)))
+    """Digests of a text's different paragraphs and, if those are few, negative ones of a few words each."""
+
+    def pieces(pattern: str, digest) -> Column:
+        return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda p: digest(F.xxhash64(p))))
+
+    paragraphs = pieces(PARAGRAPH, lambda d: d.bitwiseAND((1 << 63) - 1))
+    few_words = pieces(FEW_WORDS, lambda d: d.bitwiseOR(-(1 << 63)))
+
+    # As the only element of an array, the paragraphs are worked out once.
+    return F.element_at(F.transform(F.array(paragraphs), lambda found: F.when(F.size(found) > FEW_PARAGRAPHS, found).otherwise(F.concat(found, few_words))), 1)
+
+
+def comparable(of: Column, other: Column) -> Column:
+    """The digests of a text by which it is compared with another: of a few words if both have such, else of paragraphs."""
+    short = F.exists(of, lambda d: d < 0) & F.exists(other, lambda d: d < 0)
+    return F.when(short, F.filter(of, lambda d: d < 0)).when(F.exists(of, lambda d: d < 0), F.filter(of, lambda d: d >= 0)).otherwise(of)
 
 
 def _cell(digest: Column, third: int, cells: int) -> Column:
@@ -123,16 +142,18 @@ def with_next(rows: DataFrame, order: str, value: str, chunks: tuple = NEIGHBOUR
 
 def likeness(rows: DataFrame, row: str, own: str, others: list[str]) -> DataFrame:
     """``row`` and, for every column of ``others``, the share of the digests of both that ``own`` and it have in common (both empty: 1)."""
-    most = F.greatest(*[F.size(c) for c in (own, *others)])
+    pairs = [(f"_own_{c}", f"_other_{c}", c) for c in others]
+    sides = [side for mine, other, _ in pairs for side in (mine, other)]
+    rows = rows.select(row, *[x.alias(n) for mine, other, c in pairs for n, x in ((mine, comparable(F.col(own), F.col(c))), (other, comparable(F.col(c), F.col(own))))])
+    most = F.greatest(*[F.size(c) for c in sides])
     blocks = F.greatest(F.lit(1), F.ceil(most / DIGESTS_PER_BLOCK)).cast("int")
-    cut = rows.select(row, own, *others, blocks.alias("_blocks")).withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-    part = lambda c: F.filter(c, lambda d: F.pmod(d, F.col("_blocks")) == F.col("_block"))
-    cut = cut.select(row, *[part(c).alias(c) for c in (own, *others)])
+    cut = rows.select(row, *sides, blocks.alias("_blocks")).withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    cut = cut.select(row, *[F.filter(c, lambda d: F.pmod(d, F.col("_blocks")) == F.col("_block")).alias(c) for c in sides])
     sums = cut.groupBy(row).agg(
-        *[F.sum(differing(F.col(own), F.col(c))).alias(f"_d_{c}") for c in others], *[F.sum(F.size(c)).alias(f"_n_{c}") for c in (own, *others)]
+        *[F.sum(differing(F.col(mine), F.col(other))).alias(f"_d_{c}") for mine, other, c in pairs],
+        *[F.sum(F.size(mine) + F.size(other)).alias(f"_n_{c}") for mine, other, c in pairs],
     )
-    share = lambda c: 1 - F.col(f"_d_{c}") / (F.col(f"_n_{own}") + F.col(f"_n_{c}"))
-    return sums.select(row, *[F.when(F.col(f"_n_{own}") + F.col(f"_n_{c}") == 0, 1.0).otherwise(share(c)).alias(c) for c in others])
+    return sums.select(row, *[F.when(F.col(f"_n_{c}") == 0, 1.0).otherwise(1 - F.col(f"_d_{c}") / F.col(f"_n_{c}")).alias(c) for c in others])
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,6 +130,20 @@ def test_likeness_is_the_exact_share_of_common_paragraphs(spark):
         assert r["b"] == pytest.approx(2 * len(a & b) / (len(a) + len(b)) if a or b else 1.0)
 
 
+def test_short_texts_with_a_common_half_are_alike(spark):
+    rnd = random.Random(3)
+    pairs = []
+    for n in (8, 15, 30, 50, 70, 90, 110, 200):
+        half, a, b = ([f"{rnd.choice(WORDS)}{rnd.randrange(1000)}" for _ in range(n // 2)] for _ in range(3))
+        pairs.append((" ".join(half + a), " ".join(half + b)))
+    pairs.append((pairs[3][0], pairs[-1][0]))
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "row long, a string, b string")
+    found = sketch.likeness(rows.select("row", sketch.digests(rows["a"]).alias("a"), sketch.digests(rows["b"]).alias("b")), "row", "a", ["b"])
+    alike = {r["row"]: r["b"] for r in found.collect()}
+    assert alike.pop(len(pairs) - 1) == 0
+    assert all(0.2 <= share <= 0.6 for share in alike.values()), alike
+
+
 def test_next_row_follows_across_chunks_and_wraps(spark):
     ids = [5, 6, 63, 64, 65, 700_000, 700_001, -3, 10**12, 6]
     rows = spark.createDataFrame([(i, f"t{n}") for n, i in enumerate(ids)], "doc_id long, text string")
