@@ -78,24 +78,6 @@ def ensure_property_table(spark: SparkSession, name: str, location: str | None =
     return spark.table(name).select(*TABLE_COLUMNS)
 
 
-def publish_table(name: str, rows: DataFrame) -> DataFrame:
-    """Make ``rows`` the content of the catalog table ``name`` (``namespace.table``), created if absent.
-
-    The rows are written to a new folder before the table is pointed there, so ``rows`` may be
-    derived from the table itself, readers never see half a table, and a failed write changes
-    nothing.  Folders of earlier contents stay until you remove them.
-    """
-    spark, path = rows.sparkSession, fresh_dir(rows.sparkSession, name)
-    rows.write.parquet(path)
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(name)
-    else:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rpartition('.')[0]}")
-        spark.catalog.createTable(name, path=path, source="parquet", schema=rows.schema)
-    return spark.table(name)
-
-
 def ensure_stored_property_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of ``data_dir`` registered in the catalog (created if absent).
 

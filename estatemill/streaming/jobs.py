@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from estatemill.functions.casting import type_listing
 from estatemill.operators import messages as M
-from estatemill.plans.history import sessions_of
 from estatemill.schema import ENVELOPE_SCHEMA, TABLE_COLUMNS
 from estatemill.sources.messages import read_listing_stream
 from estatemill.sources.pages import read_pages
 from estatemill.sources.tables import fresh_dir, read_table, table_path
-from estatemill.streaming import pages
+from estatemill.streaming import pages, sessions
 from estatemill.streaming.alerts import log_price_alerts, standing_alerts
 from estatemill.streaming.consume import incremental_load, write_property_stream
 from estatemill.streaming.store import PropertyStore
@@ -31,11 +30,10 @@ def _run(query) -> None:
         raise RuntimeError(f"stream failed: {query.exception()}")
 
 
-def loaded_store(spark: SparkSession, data_dir: str, with_stored_table: bool = True) -> PropertyStore:
-    """Consume the whole captured topic into a new store (seeded with the stored table)."""
+def loaded_store(spark: SparkSession, data_dir: str) -> PropertyStore:
+    """Consume the whole captured topic into a new store that starts from the stored table."""
     store = PropertyStore(spark, fresh_dir(spark, "property-store"))
-    initial = read_table(spark, data_dir, "properties_current") if with_stored_table else None
-    store.ensure(initial)
+    store.ensure(read_table(spark, data_dir, "properties_current"))
     incremental_load(spark, table_path(data_dir, "listing_messages"), store, fresh_dir(spark, "checkpoint"))
     return store
 
@@ -148,13 +146,20 @@ def stream_hourly_listing_counts(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_listing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activity sessions of each property over every message the stream has loaded.
+    """Activity sessions of each property, brought up to date with every batch of messages."""
+    root = fresh_dir(spark, "sessions")
+    return sessions.follow_sessions(spark, table_path(data_dir, "listing_messages"), f"listings.{_table_name(root)}", root)
 
-    Sessions are recomputed from the store's accepted changes, so a late arrival merges
-    sessions exactly as if it had been there from the start.
-    """
-    store = loaded_store(spark, data_dir, with_stored_table=False)
-    return sessions_of(store.changes())
+
+def off_market_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of more than 30 days in which a home wasn't seen, as reported and not withdrawn since."""
+    root = fresh_dir(spark, "off-market")
+    log = sessions.log_off_market(spark, table_path(data_dir, "listing_messages"), f"listings.{_table_name(root)}", root)
+    return sessions.standing_gaps(log)
+
+
+def _table_name(folder: str) -> str:
+    return folder.rpartition("/")[2].replace("-", "_")
 
 
 def stream_price_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

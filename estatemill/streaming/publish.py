@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from estatemill.functions.casting import type_listing
 from estatemill.operators import messages as M
-from estatemill.operators.upsert import latest_per_key
 from estatemill.plans.ingest import LISTING_KEY, accepted_listings, page_outcomes, page_rejects
-from estatemill.schema import ENVELOPE_SCHEMA, TABLE_FIELDS
+from estatemill.schema import ENVELOPE_SCHEMA, KEY_COLUMNS, TABLE_FIELDS
 from estatemill.sources.messages import publish_listings, read_listing_stream
 from estatemill.sources.pages import read_pages
-from estatemill.sources.tables import fresh_dir, publish_table, read_table, table_path
+from estatemill.sources.parts import create_in_parts, read_parts, update_parts
+from estatemill.sources.tables import fresh_dir, read_table, table_path
 from estatemill.streaming.consume import run_to_end
 
 # Types of the message headers that say which card a listing came from.
@@ -63,8 +63,8 @@ def consume_into_table(spark: SparkSession, topic: str, name: str, root: str) ->
     """Merge the topic's messages that are new since the last run into the table ``name``.
 
     The newest listing of a home replaces its whole row.  At equal times a listing beats a row that
-    came from no page, and among listings the last (crawl, page, card) wins.  Merging a batch twice
-    changes nothing.  Rejected messages go to ``root/message-quarantine``.
+    came from no page, and among listings the last (crawl, page, card) wins.  Only the parts of the table
+    that hold changed homes are rewritten, so merging a batch twice writes nothing.  Rejected messages go to ``root/message-quarantine``.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -74,13 +74,12 @@ def consume_into_table(spark: SparkSession, topic: str, name: str, root: str) ->
         try:
             M.message_rejects(classified).write.mode("overwrite").parquet(f"{root}/message-quarantine/batch_id={batch_id}")
             accepted, _ = M.split_rejects(classified)
-            both = spark.table(name).unionByName(type_listing(accepted).select(*NAMED_COLUMNS))
-            publish_table(name, latest_per_key(both, order=["timestamp", *LISTING_KEY]))
+            update_parts(name, type_listing(accepted).select(*NAMED_COLUMNS), ["timestamp", *LISTING_KEY], load=batch_id + 1)
         finally:
             classified.unpersist()
 
     run_to_end(read_listing_stream(spark, topic, headers=True).writeStream.foreachBatch(write), f"{root}/consume-checkpoint")
-    return spark.table(name)
+    return read_parts(spark, name)
 
 
 def load_pages_into_table(
@@ -100,7 +99,7 @@ def load_pages_into_table(
     """
     if not spark.catalog.tableExists(name):
         lineage = [F.lit(None).cast(t).alias(c) for c, t in LINEAGE_TYPES.items()]
-        publish_table(name, stored.select(*TABLE_FIELDS, "timestamp", *lineage))
+        create_in_parts(name, stored.select(*TABLE_FIELDS, "timestamp", *lineage), KEY_COLUMNS)
     topic = publish_page_stream(spark, pages_source, crawl_runs, field_labels, root, max_files_per_trigger)
     return consume_into_table(spark, topic, name, root)
 
