@@ -13,6 +13,7 @@ from estatemill.functions.casting import type_listing
 from estatemill.operators import messages as M
 from estatemill.operators.upsert import latest_per_key, upsert_properties
 from estatemill.schema import INTEGER_FIELDS, ORDER_COLUMNS, TABLE_COLUMNS, TABLE_FIELDS
+from estatemill.sources.parts import update_parts
 from estatemill.sources.tables import fresh_dir, read_table
 
 
@@ -93,6 +94,11 @@ def table_after_load(spark: SparkSession, data_dir: str, columns: list[str] | No
     )
 
 
+def load_into_parts(envelopes: DataFrame, name: str, load: int) -> list[str]:
+    """Merge the accepted messages of one load into the named property table; the parts it had to write."""
+    return update_parts(name, M.accepted_typed_messages(envelopes, dedupe=False), ORDER_COLUMNS, load)
+
+
 def rebuild_property_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replay the whole topic into a new table location and return the table read back.
 
