@@ -14,11 +14,11 @@ from estatemill.operators import messages as M
 from estatemill.operators.upsert import latest_per_key, upsert_properties
 from estatemill.schema import INTEGER_FIELDS, ORDER_COLUMNS, TABLE_COLUMNS, TABLE_FIELDS
 from estatemill.sources.parts import update_parts
-from estatemill.sources.tables import fresh_dir, read_table
+from estatemill.sources.tables import fresh_dir, read_table, spread
 
 
 def envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "listing_messages")
+    return spread(read_table(spark, data_dir, "listing_messages"))
 
 
 def counted_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import types as T
 
 from estatemill.operators.messages import encode_listings, message_key
 from estatemill.schema import ENVELOPE_SCHEMA, LISTING_TOPIC
+from estatemill.sources.tables import spread, stream_path
 
 HEADERS_TYPE = T.ArrayType(T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())]))
-from estatemill.sources.tables import stream_path
 
 
 def listing_envelopes_of(
@@ -107,4 +107,4 @@ def read_listing_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    return reader.load(stream_path(spark, source)).filter(F.col("topic") == topic)
+    return spread(reader.load(stream_path(spark, source)).filter(F.col("topic") == topic))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatemill.schema import PAGE_SCHEMA
-from estatemill.sources.tables import stream_path
+from estatemill.sources.tables import spread, stream_path
 
 
 def read_pages(
@@ -32,7 +32,7 @@ def read_pages(
         df = spark.read.schema(PAGE_SCHEMA).format(fmt).load(path)
     if kind is not None:
         df = df.filter(F.col("kind") == kind)
-    return df
+    return spread(df)
 
 
 MANIFEST_SCHEMA = "file string, crawl_id bigint, kind string, url string, fetched_at timestamp"

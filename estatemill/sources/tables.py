@@ -20,6 +20,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt over as many tasks as ``spark.estatemill.inputPartitions`` says, if that is set.
+
+    Meant for captures that lie in a few large row groups: each is one task, however long its rows take to
+    parse.  Leave it unset for inputs of many files, which it would only shuffle.
+    """
+    tasks = rows.sparkSession.conf.get("spark.estatemill.inputPartitions", None)
+    return rows.repartition(int(tasks)) if tasks else rows
+
+
 def work_dir(spark: SparkSession, explicit: str | None = None) -> str:
     """Shared folder for intermediate tables, stream checkpoints, change sets and quarantines.
 
