@@ -15,6 +15,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,30 +90,40 @@ def _totals(prefixes: DataFrame, nodes: DataFrame, sums: list[str]) -> DataFrame
 def _ends_digest(ends: DataFrame) -> DataFrame:
     """Per ``name``, the SHA-256 of its conversation ids, ascending and comma-joined.
 
-    The ids are sorted on disk if need be and hashed as they stream by, so a large group needs no memory.
+    Ids are sorted and written out as text by ranges, so a large group spreads over many tasks.  A digest
+    can only be taken in order: one task reads a group's text, but as it streams by.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name, digest = None, None
+    def join_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, ids, made = batch.column(0), batch.column(1).cast(pa.string()), []
-            cuts = pa.compute.indices_nonzero(pa.compute.not_equal(names[1:], names[:-1])).to_pylist() if len(batch) else []
-            starts = [0, *(i + 1 for i in cuts)] if len(batch) else []
-            for start, end in zip(starts, [*starts[1:], len(batch)]):
-                text = ",".join(ids[start:end].to_pylist()).encode()
-                if names[start].as_py() == name:
-                    digest.update(b"," + text)
+            if not len(batch):
+                continue
+            names, ids = batch.column(0), batch.column(1).cast(pa.string()).to_pylist()
+            changes = pc.indices_nonzero(pc.not_equal(names[1:], names[:-1])).to_pylist()
+            starts = [0, *(i + 1 for i in changes)]
+            texts = [",".join(ids[i:j]) for i, j in zip(starts, [*starts[1:], len(ids)])]
+            at = pa.array(starts)
+            yield pa.RecordBatch.from_arrays([names.take(at), batch.column(1).take(at).cast(pa.int64()), pa.array(texts)], names=["name", "first", "ids"])
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made, name, total = [], None, None
+        for batch in batches:
+            for new, text in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
+                if new == name:
+                    total.update(b"," + text.encode())
                     continue
                 if name is not None:
-                    made.append((name, digest.hexdigest()))
-                name, digest = names[start].as_py(), hashlib.sha256(text)
-            yield pa.RecordBatch.from_arrays([pa.array([m[i] for m in made], t) for i, t in enumerate([pa.binary(), pa.string()])], names=["name", "ends_sha256"])
+                    made.append((name, total.hexdigest()))
+                name, total = new, hashlib.sha256(text.encode())
+            yield pa.RecordBatch.from_arrays([pa.array([m[0] for m in made], pa.binary()), pa.array([m[1] for m in made], pa.string())], names=["name", "ends_sha256"])
+            made = []
         if name is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([name], pa.binary()), pa.array([digest.hexdigest()])], names=["name", "ends_sha256"])
+            yield pa.RecordBatch.from_arrays([pa.array([name], pa.binary()), pa.array([total.hexdigest()])], names=["name", "ends_sha256"])
 
     ship_by_value()
-    sorted_ends = ends.select("name", "conv_id").repartition("name").sortWithinPartitions("name", "conv_id")
-    return sorted_ends.mapInArrow(run, "name binary, ends_sha256 string")
+    in_order = ends.select("name", "conv_id").repartitionByRange("name", "conv_id").sortWithinPartitions("name", "conv_id")
+    texts = in_order.mapInArrow(join_ids, "name binary, first long, ids string")
+    return texts.repartition("name").sortWithinPartitions("name", "first").mapInArrow(digest, "name binary, ends_sha256 string")
 
 
 def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
