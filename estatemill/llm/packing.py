@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,9 @@ END_ID = 0
 DOCS_AT_ONCE = 256
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# 10,000 and more characters of Unicode white space.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 
 def load_encoding(ranks_file: str):
     """Byte-level BPE from a rank file (base64 token and rank per line); the id after the last rank ends a text."""
@@ -40,6 +44,20 @@ def load_encoding(ranks_file: str):
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": len(ranks)})
 
 
+def token_ids(encoding, text: str) -> np.ndarray:
+    """Ids of a text, however long its runs of white space.
+
+    The pattern takes such a run, but for a last character before a word, as one piece.  It would run out
+    of stack on millions of characters, so long runs are cut out and encoded directly.
+    """
+    ids, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        ids += [encoding.encode_to_numpy(text[at : run.start()], allowed_special="all"), encoding._encode_single_piece(text[run.start() : end])]
+        at = end
+    return np.concatenate([*ids, encoding.encode_to_numpy(text[at:], allowed_special="all")]).astype("<u4")
+
+
 def best_fill(counts: dict[int, int], room: int) -> dict[int, int]:
     """How many of each length to take so that their sum comes closest to ``room`` from below.
 
@@ -106,7 +124,7 @@ def cut_into_pieces(docs: DataFrame, ranks_file: str, keep: list[str], text: str
             for at in range(0, whole.num_rows, DOCS_AT_ONCE):
                 batch, rows, source = whole.slice(at, DOCS_AT_ONCE), [], []
                 for i, value in enumerate(batch.column(len(keep)).to_pylist()):
-                    ids = np.append(encoding.encode_to_numpy(value or "", allowed_special="all"), end_id).astype("<u4")
+                    ids = np.append(token_ids(encoding, value or ""), end_id).astype("<u4")
                     for start in range(0, len(ids), capacity):
                         piece = ids[start : start + capacity]
                         number = made.get(len(piece), 0)

@@ -252,3 +252,19 @@ print()"""
     ]
     found = licences.find_licences(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(licences.KNOWN_TEXTS, "licence string, text string"))
     assert sorted(map(tuple, found.collect())) == [(1, "GPL-2.0-or-later", 3), (2, "GPL-2.0-or-later", 1), (2, "MIT", 1), (3, "GPL-2.0-only", 1), (4, "Apache-2.0", 1)]
+
+
+def test_long_white_space_has_the_ids_of_the_tokenizer():
+    encoding = packing.load_encoding(packing.vocabulary())
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for run in (" " * 12_000, "\n" * 12_001, " \n\t " * 3000, "\x1c" * 12_000):
+        for text in (run, f"one{run}two", f"{run}2{run}", f"a{run}, b {run}", f"{run}\nx"):
+            assert packing.token_ids(encoding, text).tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
+def test_millions_of_white_space_characters_are_packed(spark):
+    texts = [" " * 3_000_000, "a" + "\n" * 1_500_000 + "b", None, "word"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    packed = packing.pack_documents(docs, packing.vocabulary(), ["doc_id"])
+    total = packed.groupBy("doc_id").agg({"length": "sum", "doc_tokens": "max"}).collect()
+    assert len(total) == 4 and all(r["sum(length)"] == r["max(doc_tokens)"] for r in total)
