@@ -90,7 +90,7 @@ def classify_messages(envelopes: DataFrame) -> DataFrame:
     """Decode and parse every envelope and give it a reject reason (NULL when accepted).
 
     Adds ``payload`` (text), the 20 wire fields (NULL unless well-formed), ``corrupt_record``
-    (the payload text when malformed) and ``reject_reason``, first that applies:
+    (the payload text when malformed, never NULL then) and ``reject_reason``, first that applies:
     ``empty_payload`` (NULL or zero bytes), ``malformed_json`` (not one JSON object with fields
     of the wire shapes, invalid UTF-8 included) and ``missing_key`` (APN or county absent, null
     or '').  JSON keys are case-sensitive and unknown keys are ignored.
@@ -113,7 +113,8 @@ def classify_messages(envelopes: DataFrame) -> DataFrame:
     text_of = F.when(has_number, single_json(numbers_as_written(F.col("payload")))).otherwise(F.col("_v"))
     parsed = parsed.withColumn("_t", F.when(F.col("_wf"), F.try_variant_get(text_of, "$", _WIRE_TYPES)))
     fields = {name: F.col("_t")[name] for name in WIRE_FIELDS}
-    fields["corrupt_record"] = F.when(~F.col("_empty") & ~F.col("_wf"), F.col("payload"))
+    # Bytes that are no UTF-8 show as U+FFFD, so the text of a malformed payload is never lost.
+    fields["corrupt_record"] = F.when(~F.col("_empty") & ~F.col("_wf"), F.make_valid_utf8(F.col("value").cast("string")))
     out = parsed.withColumns(fields)
     missing = F.lit(False)
     for k in KEY_COLUMNS:
@@ -170,7 +171,7 @@ def message_rejects(classified: DataFrame) -> DataFrame:
             "record_id"
         ),
         "reject_reason",
-        F.col("payload"),
+        F.coalesce("corrupt_record", "payload").alias("payload"),
     )
 
 

@@ -14,7 +14,7 @@ from estatemill.operators import messages as M
 from estatemill.operators.upsert import latest_per_key, upsert_properties
 from estatemill.schema import INTEGER_FIELDS, ORDER_COLUMNS, TABLE_COLUMNS, TABLE_FIELDS
 from estatemill.sources.parts import update_parts
-from estatemill.sources.tables import fresh_dir, read_table, spread
+from estatemill.sources.tables import fresh_dir, read_table, spread, stored
 
 
 def envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +39,18 @@ def parse_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.parse_listings(counted_envelopes(spark, data_dir))
 
 
-def split_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each counted envelope with its reject reason (NULL when accepted)."""
-    return classified(spark, data_dir).select("partition", "offset", "reject_reason")
+def split_rejects(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Each counted envelope with its reject reason (NULL when accepted); rejected ones go to a quarantine.
+
+    Messages are labelled once, and only rejected ones keep their payload.  The quarantine is a new table
+    in ``target`` (a fresh folder under the work folder by default).
+    """
+    rejected = F.col("reject_reason").isNotNull()
+    kept = [F.when(rejected, F.col(c)).alias(c) for c in ("payload", "corrupt_record")]
+    labelled = M.classify_messages(M.listing_envelopes(envelopes(spark, data_dir)))
+    labels = stored(labelled.select("topic", "partition", "offset", "reject_reason", *kept).dropDuplicates(["topic", "partition", "offset"]), "labelled-messages")
+    M.message_rejects(labels).write.mode("errorifexists").parquet(target or fresh_dir(spark, "message-quarantine"))
+    return labels.select("partition", "offset", "reject_reason")
 
 
 def well_formed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,14 +64,23 @@ def project_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     return well_formed(spark, data_dir)
 
 
+def _cast_columns(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """Typed ``columns`` of every well-formed message.
+
+    Repeated envelopes are dropped after the casts, so that only these columns are shuffled.
+    """
+    reason = F.col("reject_reason")
+    parsed = M.classify_messages(M.listing_envelopes(envelopes(spark, data_dir))).filter(reason.isNull() | (reason == M.MISSING_KEY))
+    typed = type_listing(M.project_properties(parsed))
+    return typed.select("partition", "offset", *columns).dropDuplicates(["partition", "offset"])
+
+
 def cast_integers(spark: SparkSession, data_dir: str) -> DataFrame:
-    typed = type_listing(well_formed(spark, data_dir))
-    return typed.select("partition", "offset", *INTEGER_FIELDS)
+    return _cast_columns(spark, data_dir, INTEGER_FIELDS)
 
 
 def cast_agent_fee(spark: SparkSession, data_dir: str) -> DataFrame:
-    typed = type_listing(well_formed(spark, data_dir))
-    return typed.select("partition", "offset", "buyers_agent_fee")
+    return _cast_columns(spark, data_dir, ["buyers_agent_fee"])
 
 
 def accepted_typed(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:

@@ -3,6 +3,7 @@ import json
 from estatemill.operators import messages as M
 from estatemill.plans import properties as P
 from estatemill.schema import ENVELOPE_SCHEMA, WIRE_FIELDS
+from estatemill.sources.tables import fresh_dir
 
 
 def reference_reason(value):
@@ -84,3 +85,13 @@ def test_accepted_plus_rejected_is_everything(spark, sf001):
     c = P.classified(spark, sf001)
     accepted, rejected = M.split_rejects(c)
     assert accepted.count() + rejected.count() == P.counted_envelopes(spark, sf001).count()
+
+
+def test_malformed_payloads_keep_their_text(spark, sf001):
+    rows = M.parse_listings(envelopes(spark, [b"\xff{}", b"{bad", b"", None, b"{}"])).orderBy("offset").collect()
+    assert [r["corrupt_record"] for r in rows] == ["�{}", "{bad", None, None, None]
+    target = fresh_dir(spark, "quarantine")
+    labels = P.split_rejects(spark, sf001, target)
+    quarantine = spark.read.parquet(target)
+    assert quarantine.count() == labels.filter("reject_reason IS NOT NULL").count() > 0
+    assert quarantine.filter("reject_reason = 'malformed_json' AND payload IS NULL").count() == 0
