@@ -57,6 +57,23 @@ def test_pages_without_an_article_lose_what_their_host_repeats(spark):
     assert sorted(map(tuple, found.collect())) == want
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<form id=whole><nav>Menu</nav><article><p>Text</p></article></form>",
+        "<form id=whole><nav>Menu</nav><div>Text</div></form>",
+        "<div>Text</div><form><p>Your address</p></form>",
+        "<div class=content-sidebar-wrap><main><p>Text</p></main><aside>Aside</aside></div>",
+        "<main class='site-main has-sidebar'><p>Text</p></main>",
+        "<main><section id=login-systems><p>Text</p></section><div class=share-buttons>Share</div></main>",
+        "<main><ul><li class=share>Share<li>Text</ul></main>",
+        "<article><p>Text</p></article><div id=comments><article class=comment>First!</article><article>Second</article></div>",
+    ],
+)
+def test_layout_around_an_article_does_not_hide_it(page):
+    assert [text for place, text in main_text.page_blocks(page) if place != "around"] == ["Text"]
+
+
 def test_a_page_under_two_urls_keeps_its_text(spark):
     menu = " ".join(f"<div>item{i}</div>" for i in range(12))
     story = [f"Story {i} " + " ".join(f"w{i}_{j}" for j in range(20)) for i in range(3)]
