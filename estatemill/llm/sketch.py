@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 
 from estatemill.sources.tables import stored, table_path
 
-PARAGRAPH = r"[^\n]{1,160}\S*"  # a line, or about 160 characters of a longer one
-FEW_WORDS = r"[^\n]{1,8}\S*"
+# A line, or about 160 characters of a longer one; it ends with a word, unless the text has no spaces.
+PARAGRAPH = r"[^\n]{1,160}\S{0,40}"
+FEW_WORDS = r"[^\n]{1,8}\S{0,24}"
 FEW_PARAGRAPHS = 3
 DIGESTS_PER_BLOCK = 5
 SIZES = (24, 48, 96)  # cells of a block's sketch, tried in turn
 PRINTED_CELLS = 12
-NEIGHBOURS = (6, 18)  # 64 ids make a chunk, 4096 chunks a larger one (as powers of two)
+CUTS = 256  # ids are cut into as many ranges of equal weight, and each of these into as many of equal width
 
 
 def digests(text: Column) -> Column:
@@ -120,24 +121,33 @@ def printed(of: Column) -> Column:
     return F.concat_ws("-", F.size(of), F.array_join(F.transform(cells, lambda c: F.concat(c["n"], F.lit("."), F.lower(F.hex(c["x"])))), "-"))
 
 
-def with_next(rows: DataFrame, order: str, value: str, chunks: tuple = NEIGHBOURS) -> DataFrame:
+def _range_of(ids: Column, bounds: list[int]) -> Column:
+    """Number of the range an id falls into; it rises with the id, and null ids have the lowest."""
+    edges = F.array(*[F.lit(b) for b in bounds]).cast("array<double>")
+    below = F.size(F.filter(edges, lambda b: b <= ids.cast("double")))
+    low, high = F.get(edges, below - 1), F.get(edges, below)
+    within = F.least(F.lit(CUTS - 1), F.floor((ids.cast("double") - low) / (high - low) * CUTS))
+    return F.when(ids.isNull(), -1).otherwise(below * CUTS + F.coalesce(within, F.lit(0)))
+
+
+def with_next(rows: DataFrame, order: str, value: str) -> DataFrame:
     """``rows`` with ``next``: ``value`` of the row after each in descending ``order``, and for the last that of the first.
 
-    Rows are ordered within chunks of neighbouring ids, and only the first row of each chunk goes
-    into the order of chunks, so no task holds more than a chunk.  Equal ids are ordered by value;
-    null ids come last.
+    Rows are ordered within ranges of ids that hold about equally many of them, whether the ids are
+    dense or hashes, and only the first row of each range goes into the order of ranges.  Equal ids are
+    ordered by value; null ids come last.
     """
-    if not chunks:
-        falling = Window.orderBy(F.desc_nulls_last(order), value)
-        return rows.withColumn("next", F.coalesce(F.lead(value).over(falling), F.first(value).over(falling)))
-    chunk = f"_chunk_{len(chunks)}"
-    cut = rows.withColumn(chunk, F.coalesce(F.shiftright(order, chunks[0]), F.lit(-(1 << 62))))
-    falling = Window.partitionBy(chunk).orderBy(F.desc_nulls_last(order), value)
+    shares = [i / CUTS for i in range(CUTS + 1)]
+    bounds = sorted({*(rows.agg(F.percentile_approx(order, shares)).first()[0] or [])})
+    cut = rows.withColumn("_range", _range_of(F.col(order), bounds).cast("long"))
+    falling = Window.partitionBy("_range").orderBy(F.desc_nulls_last(order), value)
     ranked = cut.withColumn("_next", F.lead(value).over(falling))
     rank = F.struct(F.coalesce(F.bitwise_not(order), F.lit((1 << 63) - 1)), value)
-    first = cut.groupBy(chunk).agg(F.min_by(value, rank).alias("_first")).withColumn("_id", F.shiftleft(chunk, chunks[0]))
-    heads = with_next(first, "_id", "_first", chunks[1:]).select(chunk, F.col("next").alias("_over"))
-    return ranked.join(heads, chunk).withColumn("next", F.coalesce("_next", "_over")).drop(chunk, "_next", "_over")
+    # One row per range: some ten thousand however many rows there are.
+    first = cut.groupBy("_range").agg(F.min_by(value, rank).alias("_first"))
+    ranges = Window.orderBy(F.desc("_range"))
+    heads = first.select("_range", F.coalesce(F.lead("_first").over(ranges), F.first("_first").over(ranges)).alias("_over"))
+    return ranked.join(heads, "_range").withColumn("next", F.coalesce("_next", "_over")).drop("_range", "_next", "_over")
 
 
 def likeness(rows: DataFrame, row: str, own: str, others: list[str]) -> DataFrame:

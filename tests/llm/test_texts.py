@@ -144,6 +144,24 @@ def test_short_texts_with_a_common_half_are_alike(spark):
     assert all(0.2 <= share <= 0.6 for share in alike.values()), alike
 
 
+def test_texts_without_spaces_share_their_common_half(spark):
+    rnd = random.Random(5)
+    half, a, b = ("".join(chr(rnd.randrange(0x4E00, 0x9FA5)) for _ in range(1500)) for _ in range(3))
+    rows = spark.createDataFrame([(0, half + a, half + b)], "row long, a string, b string")
+    found = sketch.likeness(rows.select("row", sketch.digests(rows["a"]).alias("a"), sketch.digests(rows["b"]).alias("b")), "row", "a", ["b"])
+    assert found.first()["b"] == pytest.approx(0.5, abs=0.1)
+
+
+def test_hashed_ids_spread_over_ranges(spark):
+    rnd = random.Random(8)
+    ids = sorted((rnd.getrandbits(63) - (1 << 62) for _ in range(20_000)), reverse=True)
+    rows = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string")
+    assert {r["text"]: r["next"] for r in sketch.with_next(rows, "doc_id", "text").collect()} == {str(i): str(j) for i, j in zip(ids, [*ids[1:], ids[0]])}
+    bounds = sorted({*rows.agg({"doc_id": "min"}).first(), *ids[:: len(ids) // 256]})
+    largest = rows.groupBy(sketch._range_of(rows["doc_id"], bounds).alias("r")).count().agg({"count": "max"}).first()[0]
+    assert largest < 20
+
+
 def test_next_row_follows_across_chunks_and_wraps(spark):
     ids = [5, 6, 63, 64, 65, 700_000, 700_001, -3, 10**12, 6]
     rows = spark.createDataFrame([(i, f"t{n}") for n, i in enumerate(ids)], "doc_id long, text string")
