@@ -26,7 +26,8 @@ FEW_PARAGRAPHS = 3
 DIGESTS_PER_BLOCK = 5
 SIZES = (24, 48, 96)  # cells of a block's sketch, tried in turn
 PRINTED_CELLS = 12
-CUTS = 256  # ids are cut into as many ranges of equal weight, and each of these into as many of equal width
+CUTS = 256  # ids are cut into as many ranges of equal weight
+CUTS_WITHIN = 64  # and each of these into as many of equal width
 
 
 def digests(text: Column) -> Column:
@@ -126,8 +127,8 @@ def _range_of(ids: Column, bounds: list[int]) -> Column:
     edges = F.array(*[F.lit(b) for b in bounds]).cast("array<double>")
     below = F.size(F.filter(edges, lambda b: b <= ids.cast("double")))
     low, high = F.get(edges, below - 1), F.get(edges, below)
-    within = F.least(F.lit(CUTS - 1), F.floor((ids.cast("double") - low) / (high - low) * CUTS))
-    return F.when(ids.isNull(), -1).otherwise(below * CUTS + F.coalesce(within, F.lit(0)))
+    within = F.least(F.lit(CUTS_WITHIN - 1), F.floor((ids.cast("double") - low) / (high - low) * CUTS_WITHIN))
+    return F.when(ids.isNull(), -1).otherwise(below * CUTS_WITHIN + F.coalesce(within, F.lit(0)))
 
 
 def with_next(rows: DataFrame, order: str, value: str) -> DataFrame:

@@ -159,7 +159,7 @@ def test_hashed_ids_spread_over_ranges(spark):
     assert {r["text"]: r["next"] for r in sketch.with_next(rows, "doc_id", "text").collect()} == {str(i): str(j) for i, j in zip(ids, [*ids[1:], ids[0]])}
     bounds = sorted({*rows.agg({"doc_id": "min"}).first(), *ids[:: len(ids) // 256]})
     largest = rows.groupBy(sketch._range_of(rows["doc_id"], bounds).alias("r")).count().agg({"count": "max"}).first()[0]
-    assert largest < 20
+    assert largest < 30
 
 
 def test_next_row_follows_across_chunks_and_wraps(spark):
