@@ -85,7 +85,7 @@ def cut(text: Column, kind: str, pattern: str, code=None) -> Column:
 
 def candidate_code(kind: str, match: Column, before: Column) -> Column:
     """``kind|votes|shape``: five votes (+, - or 0 for none), then four digits of shape."""
-    vote = lambda yes, no=None: F.when(yes, "+").when(F.lit(True) if no is None else no, "-").otherwise("0")
+    vote = lambda yes, no=None: F.when(yes, "+").when(F.lit(True) if no is None else no, "-").otherwise("0")
     none = F.lit("0")
     distinct = F.size(F.array_distinct(F.split(match, "")))
     digits = F.regexp_replace(match, "[^0-9]", "")
@@ -242,7 +242,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep: list[str] | No
     candidates.  Null and empty texts have none.  Repeated rows each keep their own.
     """
     keep = [c for c in (docs.columns if keep is None else keep) if c not in (text, "base", "spans")]
-    lengths = lambda parts: F.transform(parts, lambda s: F.struct(s["kind"].alias("kind"), F.length(s["text"]).alias("length"), s["code"].alias("code")))
+    lengths = lambda parts: F.transform(parts, lambda s: F.struct(s["kind"].alias("kind"), F.length(s["text"]).alias("length"), s["code"].alias("code")))
     none = F.array().cast("array<struct<kind: string, length: int, code: string>>")
     tracks = [F.when(F.col("_text").rlike(p), lengths(cut(F.col("_text"), k, p))).otherwise(none) for k, p in BASE_PATTERNS.items()]
     rows = docs.select(*[docs[c] for c in keep], F.coalesce(docs[text], F.lit("")).alias("_text"))
@@ -261,7 +261,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep: list[str] | No
         .filter(F.col("kind").isNotNull() & ((F.col("_track") < last) | F.col("_part.code").isNotNull()))
         .select("_row", (F.col("_track") < last).alias("_base"), F.struct(order.alias("order"), (F.col("end") - F.col("_part.length")).alias("start"), "end", "kind").alias("s"))
     )
-    tidy = lambda found: F.transform(F.array_sort(found), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    tidy = lambda found: F.transform(F.array_sort(found), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     found = spans.groupBy("_row").agg(tidy(F.collect_list(F.when(F.col("_base"), F.col("s")))).alias("base"), tidy(F.collect_list("s")).alias("spans"))
     nothing = F.array().cast("array<struct<kind: string, start: bigint, end: bigint>>")
     return marked.join(found, "_row", "left").select(*[marked[c] for c in keep], *[F.coalesce(c, nothing).alias(c) for c in ("base", "spans")])
@@ -270,7 +270,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep: list[str] | No
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and positions of personal data in every document."""
     found = find_personal_data(spark.read.parquet(table_path(data_dir, "documents")), keep=["doc_id"])
-    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select(
         "doc_id",
         *[(F.size("base") - F.size(F.array_remove("base.kind", k))).cast("long").alias(f"n_{k}") for k in BASE_PATTERNS],

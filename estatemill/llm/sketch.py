@@ -110,7 +110,7 @@ def peeled(cells_of: Column, cells: int) -> Column:
 
 def differing(a: Column, b: Column) -> Column:
     """Number of digests in only one of two arrays, from their sketches' difference."""
-    sign = lambda side, s: F.transform(side, lambda d: F.struct(F.lit(s).alias("s"), d.alias("d")))
+    sign = lambda side, s: F.transform(side, lambda d: F.struct(F.lit(s).alias("s"), d.alias("d")))
     both = F.concat(sign(a, 1), sign(b, -1))
     tries = [peeled(sketch(both, cells), cells) for cells in SIZES]
     return F.coalesce(*tries, F.size(F.array_except(a, b)) + F.size(F.array_except(b, a)))
@@ -179,7 +179,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     made = rows.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         digests(F.col("text")).alias("own"), digests(F.col("edited")).alias("near_edited"), digests(F.col("next")).alias("near_next"),
-    )
+    )
     made = stored(made, "digests")
     alike = likeness(made, "row", "own", ["near_edited", "near_next"])
     prints = made.select("row", "doc_id", "n_chars", "edited_sha256", printed(F.col("own")).alias("fingerprint"), printed(F.col("near_edited")).alias("edited_fingerprint"))

@@ -39,7 +39,7 @@ def compressor(common: list[str], typical: list[str], room: int) -> zstandard.Zs
     parameters = zstandard.ZstdCompressionParameters(
         window_log=14, hash_log=12, chain_log=12, search_log=5, min_match=4, target_length=32,
         strategy=zstandard.STRATEGY_GREEDY, write_content_size=False, write_checksum=False, write_dict_id=False,
-    )
+    )
     return zstandard.ZstdCompressor(
         compression_params=parameters, dict_data=zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     )

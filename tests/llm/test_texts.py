@@ -176,7 +176,7 @@ def passes_luhn(digits):
 
 
 def strict_spans(text):
-    digits = lambda m: re.sub("[^0-9]", "", m)
+    digits = lambda m: re.sub("[^0-9]", "", m)
     kinds = [
         ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
         ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
@@ -190,7 +190,7 @@ def strict_spans(text):
 PIECES = [
     "a@b.c", "a.b@c-d.ef", "@", ".", "1.2.3.4", "256.1.1.1", ".5", "4111111111111111", "4111-1111 1111 1111", "+1 (017) 555-7713", "+12", "+", "-", " ",
     "é", "😀", "1", "22", "55 66", "+49.30.1234567", "xxxx", "a@b", "%", "(", 'token = "ab12cd34ef56ab12cd34ef56"', "joe [at] site [dot] com", "\n",
-]
+]
 
 
 def test_personal_data_keeps_every_strict_match(spark):
