@@ -37,6 +37,12 @@ def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, per_class
     return docs.select(key, F.coalesce(text, F.lit("")).alias(text)).join(F.broadcast(chosen), key)
 
 
+def document_sample(docs: DataFrame, size: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key`` and ``text`` of about ``size`` documents, chosen by a hash of ``key``; of all if there are fewer."""
+    share = size / max(docs.count(), 1)
+    return docs.filter(F.pmod(F.xxhash64(key, F.lit("any")), F.lit(1 << 30)) < share * (1 << 30)).select(key, F.coalesce(text, F.lit("")).alias(text))
+
+
 def class_share(labels: DataFrame, label: str) -> float:
     """Share of label 1 among the rows that have a label; one half if there are none."""
     share = labels.agg(F.avg(label)).first()[0]

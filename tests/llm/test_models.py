@@ -1,5 +1,6 @@
 """Classifiers on held-out documents, main text of pages, and the pipeline."""
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -41,6 +42,19 @@ def test_scores_without_any_label_are_defined(spark):
         assert [r["score"] for r in score(docs, fit(docs, labels)).collect()] == [pytest.approx(0.5)] * 3
 
 
+def test_quality_takes_no_notice_of_bad_labels(spark, sf01):
+    docs, labels = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "labels"))
+    all_labels, good_only = (quality.fit_quality(docs, known) for known in (labels, labels.filter("quality = 1")))
+    assert all(np.array_equal(a, b) for a, b in zip(vars(all_labels).values(), vars(good_only).values(), strict=True))
+
+
+@pytest.mark.parametrize("share", [0.2, 0.5, 0.9])
+def test_share_of_good_texts_among_unlabelled_ones(share):
+    rng = np.random.default_rng(1)
+    web = np.r_[rng.normal(2, 1, int(4000 * share)), rng.normal(-2, 1, int(4000 * (1 - share)))]
+    assert quality.share_of_good(rng.normal(2, 1, 2000), web) == pytest.approx(share, abs=0.05)
+
+
 def test_article_without_what_stands_around_it():
     page = """<html><head><title>T</title></head><body><header><a>Home</a></header><nav>menu</nav><div class="cookie-notice">We</div><main>
     <article><header><h1>Big &amp; title</h1><span>by Bo</span></header><p>One  two<br>three <b>bold</b>.<aside>side</aside><div class="ad">buy</div>
