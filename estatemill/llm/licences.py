@@ -31,6 +31,12 @@ def known_texts() -> list[tuple[str, str]]:
 
 KNOWN_TEXTS = known_texts()
 
+
+def up_to(start: str, end: str) -> str:
+    """Pattern of ``start``, a name of any length and ``end``; the name doesn't hold ``start`` again."""
+    return rf"\b{start} (?:(?!\b{start}\b).)+? {end}\b"
+
+
 # Spellings that mean the same, each brought to the second form; they apply to words with one space between.
 SPELLINGS = [
     (r"\blicence", "license"),
@@ -42,9 +48,9 @@ SPELLINGS = [
     (r"\bhttps\b", "http"),
     (r"\bv(?:er(?:sion)?)? ?(?=[0-9])", "version "),
     # Who gives the licence, and the numbers of a list that some copies mark by stars.
-    (r"\bneither the names? of .{1,150}? nor the names of (?:its |their )?contributors\b", "neither the name of the holder nor its contributors"),
-    (r"\bprovided by .{1,150}? as is\b", "provided by the holder as is"),
-    (r"\bin no event shall .{1,150}? be liable\b", "in no event shall the holder be liable"),
+    (up_to("neither the names? of", "nor the names of (?:its |their )?contributors"), "neither the name of the holder nor its contributors"),
+    (up_to("provided by", "as is"), "provided by the holder as is"),
+    (up_to("in no event shall", "be liable"), "in no event shall the holder be liable"),
     (r"\b[1-3] (?=redistributions (?:of|in) |neither the name )", ""),
 ]
 TITLE = (
@@ -57,7 +63,8 @@ OPENING = (
     r"this software is provided|this is free and unencumbered|(?:licensed|released|distributed) under|"
     r"this (?:\p{L}+ is licensed|\p{L}+ is free software|source code form)"
 )
-ABOVE = rf"^(?:{TITLE}|{STATEMENT}|.{{1,80}}? copyright (?:c )?(?:19|20)[0-9]{{2}}\b).{{0,1500}}?(?=\b(?:{OPENING})\b)"
+# All statements above the licence go, however many there are; a project's name of up to 80 characters may come first.
+ABOVE = rf"^(?:{TITLE}|{STATEMENT}|.{{1,80}}? copyright (?:c )?(?:19|20)[0-9]{{2}}\b).*?(?=\b(?:{OPENING})\b)"
 BELOW = r" (?:end of terms and conditions(?:(?: appendix)? how to apply .*)?|copyright (?:c )?(?:19|20)[0-9]{2}\b.{0,100})$"
 
 MARKER = r"(?i)licen[cs]|permission|copyright"  # each known text has one of these words

@@ -231,6 +231,17 @@ def test_redaction_leaves_no_strict_match(spark):
     assert [(text, found[i]) for i, text, _ in rows if strict_spans(found[i])] == []
 
 
+def test_licences_below_any_number_of_copyright_lines_and_with_long_names(spark):
+    known = dict(reversed([k for k in licences.KNOWN_TEXTS if len(k[1]) > 600]))
+    holders = "\n".join(f"Copyright (c) {1900 + i % 120} Holder number {i} and everybody who helped" for i in range(300))
+    names = " and ".join(f"Company {i}" for i in range(60))
+    isc = known["ISC"].replace("THE AUTHOR BE LIABLE", f"{names} BE LIABLE")
+    long = "Copyright notice: provided by " + "some one " * 400_000 + "in no event shall " * 10_000
+    rows = [(1, holders + "\n\n" + known["MIT"], "x"), (2, holders.replace("\n", " ") + " " + " ".join(known["MIT"].split()), "x"), (3, isc, "x"), (4, long, "x")]
+    found = licences.find_licences(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(licences.KNOWN_TEXTS, "licence string, text string"))
+    assert {(r["doc_id"], r["licence"]) for r in found.collect() if r["line"] <= 1} == {(1, "MIT"), (2, "MIT"), (3, "ISC")}
+
+
 def test_full_licence_texts_are_found_at_any_line_width(spark):
     full = [(name, text) for name, text in licences.KNOWN_TEXTS if len(text) > 600]
     assert {"MIT", "ISC", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0"} <= {name for name, _ in full}
