@@ -4,12 +4,14 @@ Two zstandard dictionaries are made from labelled text.  Both hold the same comm
 the strings typical of toxic documents, the other those typical of ordinary ones.  Each window of
 a text is compressed with both, and the bytes that the toxic dictionary saves tell how toxic the
 window is.  A calibration on further labelled documents turns a document's savings into a
-probability.
+probability; the same documents decide, by cross-validation, how long windows are and what goes into
+the dictionaries.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from itertools import product
 
 import numpy as np
 import zstandard
@@ -20,11 +22,13 @@ from estatemill.llm.batches import add_columns
 from estatemill.llm.sampling import class_share, labelled_documents
 from estatemill.sources.tables import stored, table_path
 
-WINDOW_BYTES = 64
-COMMON_WORDS = 1200
+# Settings to choose from: bytes of a window, common words in both dictionaries, and the least share
+# of a class's documents that a typical string occurs in.
+WINDOW_BYTES = (64, 128)
+COMMON_WORDS = (400, 1200)
+LEAST_SHARES = (0.02, 0.05)
 TYPICAL_BYTES = 2000
 START_CHARS = (5, 10)  # strings are word beginnings of this many characters, the space before included
-LEAST_SHARE = 0.04  # of a class's documents that a typical string occurs in
 LEAST_RATIO = 4
 LEAST_EVIDENCE = 25  # log-likelihood ratio
 
@@ -45,7 +49,7 @@ def compressor(common: list[str], typical: list[str], room: int) -> zstandard.Zs
     )
 
 
-def windows(text: str, size: int = WINDOW_BYTES) -> list[bytes]:
+def windows(text: str, size: int) -> list[bytes]:
     """A text in lower case, cut between words into pieces of just over ``size`` bytes."""
     out, piece, n = [], [b""], 0
     for word in text.lower().encode("utf-8", "surrogatepass").split():
@@ -62,6 +66,7 @@ class ToxicityModel:
     common: list[str]
     toxic: list[str]
     ordinary: list[str]
+    window: int = WINDOW_BYTES[0]
     mean: list[float] = field(default_factory=lambda: [0.0] * 5)
     scale: list[float] = field(default_factory=lambda: [1.0] * 5)
     weights: list[float] = field(default_factory=lambda: [0.0] * 6)
@@ -74,7 +79,7 @@ class ToxicityModel:
     def savings(self, text: str | None) -> list[float]:
         """Largest, mean of the three largest, mean, mean beyond two bytes, and share from three bytes."""
         toxic, ordinary = self._toxic.compress, self._ordinary.compress
-        v = np.sort([len(ordinary(w)) - len(toxic(w)) for w in windows(text or "")] or [0])[::-1]
+        v = np.sort([len(ordinary(w)) - len(toxic(w)) for w in windows(text or "", self.window)] or [0])[::-1]
         return [float(x) for x in (v[0], v[:3].mean(), v.mean(), np.maximum(v - 2, 0).mean(), (v >= 3).mean())]
 
     def score(self, text: str | None) -> float:
@@ -94,10 +99,20 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, steps: int =
     return w
 
 
-def typical_strings(sample: DataFrame, label: str, text: str = "text") -> tuple[list[str], list[str]]:
-    """Word beginnings typical of documents with label 1, and of those with label 0.
+def cross_validated_loss(x: np.ndarray, y: np.ndarray, weight: np.ndarray, folds: int = 4) -> float:
+    """Mean logarithmic loss of rows that the regression was not fitted on."""
+    fold, total = np.arange(len(y)) % folds, 0.0
+    for k in range(folds):
+        w = fit_logistic(x[fold != k], y[fold != k], weight[fold != k], steps=500)
+        odds = np.c_[x[fold == k], np.ones((fold == k).sum())] @ w
+        total += (weight[fold == k] * (np.logaddexp(0, odds) - y[fold == k] * odds)).sum()
+    return total / weight.sum()
 
-    A string counts once per document.  Of overlapping strings the one with the best evidence stays.
+
+def typical_strings(sample: DataFrame, label: str, text: str = "text") -> tuple[list[tuple[str, float]], list[tuple[str, float]]]:
+    """Word beginnings typical of documents with label 1, and of those with label 0, the best evidence first.
+
+    Each comes with the share of its documents that have it.  A string counts once per document.
     """
     sizes = {r[label]: r["count"] for r in sample.groupBy(label).count().collect()}
     ones, zeros = max(sizes.get(1, 0), 1), max(sizes.get(0, 0), 1)
@@ -111,45 +126,55 @@ def typical_strings(sample: DataFrame, label: str, text: str = "text") -> tuple[
         share, other = F.col(a) / na, (F.col(b) + 0.5) / (nb + 1)
         both = (F.col(a) + F.col(b)) / (na + nb)
         evidence = 2 * (F.col(a) * F.log(share / both) + F.when(F.col(b) > 0, F.col(b) * F.log(F.col(b) / nb / both)).otherwise(0))
-        rows = counts.filter((share >= LEAST_SHARE) & (F.col(a) >= 3) & (share >= LEAST_RATIO * other)).select("s", F.round(evidence, 6).alias("e"))
+        rows = counts.filter((share >= min(LEAST_SHARES)) & (F.col(a) >= 3) & (share >= LEAST_RATIO * other)).select("s", share.alias("share"), F.round(evidence, 6).alias("e"))
         best = rows.filter(F.col("e") >= LEAST_EVIDENCE).orderBy(F.desc("e"), F.desc(F.length("s")), "s").limit(TYPICAL_BYTES).collect()
-        chosen: list[str] = []
-        for s, _ in best:
-            if len("".join(chosen)) + len(s) <= TYPICAL_BYTES and not any(s.startswith(c) or c.startswith(s) for c in chosen):
-                chosen.append(s)
-        found.append(chosen)
+        found.append([(r["s"], r["share"]) for r in best])
     return found[0], found[1]
 
 
+def without_overlaps(strings: list[tuple[str, float]], least_share: float) -> list[str]:
+    """The strings that enough documents have; of overlapping ones the first stays."""
+    chosen: list[str] = []
+    for s, share in strings:
+        if share >= least_share and len("".join(chosen)) + len(s) <= TYPICAL_BYTES and not any(s.startswith(c) or c.startswith(s) for c in chosen):
+            chosen.append(s)
+    return chosen
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", docs_per_class: int = 1500) -> ToxicityModel:
-    """Make the dictionaries from two thirds of a bounded labelled sample and calibrate on the rest."""
+    """Make dictionaries from two thirds of a bounded labelled sample; choose among their settings and calibrate on the rest."""
     sample = stored(labelled_documents(docs, labels, label, docs_per_class), "toxicity-sample")
     last = F.pmod(F.xxhash64("doc_id", F.lit("calibrate")), F.lit(3)) == 0
     basis = sample.filter(~last)
-    toxic, ordinary = typical_strings(basis, label)
+    typical = typical_strings(basis, label)
     words = basis.select(F.explode(F.array_distinct(F.split(F.trim(F.lower("text")), r"\s+"))).alias("w")).groupBy("w").count()
-    common = [r["w"] for r in words.orderBy(F.desc("count"), "w").limit(COMMON_WORDS).collect()]
-    common = [w for w in common if not any(f" {w} ".startswith(s) for s in toxic + ordinary)]
-    model = ToxicityModel(common, toxic, ordinary)
-    measured = _measure(sample.filter(last), model, "savings array<double>", model_output=lambda m, t: m.savings(t), keep=[label]).collect()
-    y = np.array([r[label] for r in measured], float)
+    frequent = [r["w"] for r in words.orderBy(F.desc("count"), "w").limit(max(COMMON_WORDS)).collect()]
+    models = []
+    for window, common, least in product(WINDOW_BYTES, COMMON_WORDS, LEAST_SHARES):
+        toxic, ordinary = (without_overlaps(strings, least) for strings in typical)
+        models.append(ToxicityModel([w for w in frequent[:common] if not any(f" {w} ".startswith(s) for s in toxic + ordinary)], toxic, ordinary, window))
+    measured = _measure(sample.filter(last), models, "savings array<array<double>>", lambda known, t: [m.savings(t) for m in known], [label])
+    rows = measured.orderBy(F.xxhash64("savings"), label).collect()
+    y = np.array([r[label] for r in rows], float)
     prior = min(0.99, max(0.01, class_share(labels, label)))
     if len(set(y)) < 2:
-        model.weights[5] = float(np.log(prior / (1 - prior)))
-        return model
-    x = np.array([r["savings"] for r in measured])
-    mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-9
+        models[0].weights[5] = float(np.log(prior / (1 - prior)))
+        return models[0]
     weight = np.where(y == 1, prior / y.mean(), (1 - prior) / (1 - y.mean()))
-    weights = fit_logistic((x - mean) / scale, y, weight)
-    return ToxicityModel(common, toxic, ordinary, mean.tolist(), scale.tolist(), weights.tolist())
+    x = np.array([r["savings"] for r in rows])
+    mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-9
+    x = (x - mean) / scale
+    best = int(np.argmin([cross_validated_loss(x[:, i], y, weight) for i in range(len(models))]))
+    chosen = models[best].settings() | {"mean": mean[best].tolist(), "scale": scale[best].tolist(), "weights": fit_logistic(x[:, best], y, weight).tolist()}
+    return ToxicityModel(**chosen)
 
 
-def _measure(docs: DataFrame, model: ToxicityModel, column: str, model_output, keep: list[str] | None, text: str = "text") -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(model.settings())
+def _measure(docs: DataFrame, models: list[ToxicityModel], column: str, output, keep: list[str] | None, text: str = "text") -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast([m.settings() for m in models])
 
     def start():
-        known = ToxicityModel(**shared.value)
-        return lambda texts: ([model_output(known, t) for t in texts],)
+        known = [ToxicityModel(**settings) for settings in shared.value]
+        return lambda texts: ([output(known, t) for t in texts],)
 
     return add_columns(docs, text, column, start, keep)
 
@@ -159,7 +184,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", ke
 
     Null and empty texts save nothing and get the score of a text without typical strings.
     """
-    return _measure(docs, model, "score double", lambda m, t: m.score(t), keep, text)
+    return _measure(docs, [model], "score double", lambda known, t: known[0].score(t), keep, text)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

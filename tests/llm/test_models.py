@@ -55,6 +55,15 @@ def test_share_of_good_texts_among_unlabelled_ones(share):
     assert quality.share_of_good(rng.normal(2, 1, 2000), web) == pytest.approx(share, abs=0.05)
 
 
+def test_toxicity_settings_are_judged_by_rows_left_out_of_the_fit():
+    rng = np.random.default_rng(2)
+    y = rng.integers(0, 2, 400).astype(float)
+    telling, noise = y[:, None] + rng.normal(0, 0.3, (400, 1)), rng.normal(0, 1, (400, 1))
+    losses = [toxicity.cross_validated_loss(x, y, np.ones(400)) for x in (telling, noise)]
+    assert losses[0] < 0.4 < 0.69 < losses[1]
+    assert toxicity.without_overlaps([(" idio", 0.5), (" idiot", 0.4), (" sel", 0.03)], 0.05) == [" idio"]
+
+
 def test_article_without_what_stands_around_it():
     page = """<html><head><title>T</title></head><body><header><a>Home</a></header><nav>menu</nav><div class="cookie-notice">We</div><main>
     <article><header><h1>Big &amp; title</h1><span>by Bo</span></header><p>One  two<br>three <b>bold</b>.<aside>side</aside><div class="ad">buy</div>
