@@ -173,13 +173,18 @@ def stream_page_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(_complete_to_files(pages.page_health(captured), spark, "page-health"))
 
 
+def _ingest_pages(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    runs, labels = read_table(spark, data_dir, "crawl_runs"), read_table(spark, data_dir, "field_labels")
+    return pages.stream_ingest_pages(spark, table_path(data_dir, "crawl_pages"), runs, labels, root, fresh_dir(spark, "checkpoint"))
+
+
 def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page ingestion run as a stream over the captured pages; the accepted listings."""
-    return pages.stream_ingest_pages(
-        spark,
-        table_path(data_dir, "crawl_pages"),
-        read_table(spark, data_dir, "crawl_runs"),
-        read_table(spark, data_dir, "field_labels"),
-        fresh_dir(spark, "page-store"),
-        fresh_dir(spark, "checkpoint"),
-    )
+    return _ingest_pages(spark, data_dir, fresh_dir(spark, "page-store"))
+
+
+def stream_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards seen, accepted, without photos and rejected per crawl, as counted while pages stream in."""
+    root = fresh_dir(spark, "page-store")
+    _ingest_pages(spark, data_dir, root)
+    return pages.counts_so_far(spark, root)

@@ -1,11 +1,12 @@
 """Page ingestion as a stream: pages are parsed once as they land, listings published per batch.
 
 Every micro-batch parses its pages once and stores the parsed search cards and detail records
-in its own idempotent folders.  The batch's cards are then joined with every detail record
-stored so far (detail pages land before the search pages that link to them), and the batch's
-listings and rejects are written out.  The final listing table is computed from the stored
-parsed records with the batch rules, so it equals a batch run on the same pages whatever the
-batch boundaries.  Per-batch page counts are observable on the running query.
+in its own idempotent folders.  The crawls that it touches are then joined anew from their stored
+records, whose cards and detail pages may have come in any order; the listings and rejects of the
+batch's search pages are written out, and so are the counts of these crawls so far, which can be
+read while the stream runs.  The final listing table is computed from the stored parsed records with
+the batch rules, so it equals a batch run on the same pages whatever the batch boundaries.  Page counts
+of each batch are also observable on the running query.
 """
 
 from __future__ import annotations
@@ -15,11 +16,14 @@ from pyspark.sql import functions as F
 
 from estatemill.operators.extract import PAGE_KEY, page_records
 from estatemill.operators.pages import extract_pages
-from estatemill.plans.ingest import accepted_listings, outcomes_from_records, page_rejects
+from estatemill.plans.ingest import accepted_listings, ingest_metrics_of, outcomes_from_records, page_rejects
 from estatemill.schema import SECTIONS
 from estatemill.sources.pages import read_pages
+from estatemill.streaming.consume import run_to_end
 from estatemill.streaming.store import load_id_for, path_exists
 
+COUNTS = ["seen", "accepted", "no_photos", "rejected"]
+
 
 class PageStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -47,45 +51,57 @@ def stream_ingest_pages(
     field_labels: DataFrame,
     root: str,
     checkpoint: str,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Run page ingestion over ``pages_source`` as a stream; return the accepted listings."""
+    """Run page ingestion over ``pages_source`` as a stream; return the accepted listings.
+
+    :func:`counts_so_far` tells after every batch what became of the cards seen until then.
+    """
     store = PageStore(spark, root)
     load_id = load_id_for(checkpoint)
-    stream = read_pages(spark, pages_source, streaming=True).observe(
-        "page_counts",
-        F.count(F.lit(1)).alias("pages"),
-        F.count_if(F.col("kind") == "search").alias("search_pages"),
-        F.count_if(F.col("kind") == "detail").alias("detail_pages"),
-    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
         records = page_records(batch, field_labels)
         store.write("records", records, load_id, batch_id)
         stored = store.read("records", records)
-        batch_search = stored.filter(
-            (F.col("kind") == "search") & (F.col("load_id") == load_id) & (F.col("batch_id") == batch_id)
-        ).select("crawl_id", "url").distinct()
-        searches = stored.filter(F.col("kind") == "search").join(batch_search, ["crawl_id", "url"], "left_semi")
-        mine = stored.filter(F.col("kind") == "detail").unionByName(searches).drop("load_id", "batch_id")
-        outcomes = outcomes_from_records(mine, crawl_runs).persist()
+        new = stored.filter((F.col("load_id") == load_id) & (F.col("batch_id") == batch_id))
+        # Crawl ids rise with time, so their range keeps the files of other days from being read.
+        first, last = new.agg(F.min("crawl_id"), F.max("crawl_id")).first()
+        touched = stored.filter(F.col("crawl_id").between(first, last)).join(new.select("crawl_id").distinct(), "crawl_id", "left_semi")
+        outcomes = outcomes_from_records(touched.drop("load_id", "batch_id"), crawl_runs).persist()
         try:
-            store.write("listings", accepted_listings(outcomes), load_id, batch_id)
-            store.write("rejects", page_rejects(outcomes), load_id, batch_id)
+            searches = new.filter(F.col("kind") == "search").select("crawl_id", F.col("url").alias("page_url")).distinct()
+            mine = outcomes.join(searches, ["crawl_id", "page_url"], "left_semi")
+            store.write("listings", accepted_listings(mine), load_id, batch_id)
+            store.write("rejects", page_rejects(mine), load_id, batch_id)
+            crawls = touched.filter(F.col("kind") == "search").select("crawl_id").distinct()
+            counts = crawls.join(ingest_metrics_of(outcomes), "crawl_id", "left").na.fill(0, COUNTS)
+            store.write("counts", counts.withColumn("counted_at", F.current_timestamp()), load_id, batch_id)
         finally:
             outcomes.unpersist()
 
-    query = (
-        stream.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+    stream = read_pages(spark, pages_source, streaming=True, max_files_per_trigger=max_files_per_trigger).observe(
+        "page_counts",
+        F.count(F.lit(1)).alias("pages"),
+        F.count_if(F.col("kind") == "search").alias("search_pages"),
+        F.count_if(F.col("kind") == "detail").alias("detail_pages"),
     )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"page stream failed: {query.exception()}")
+    run_to_end(stream.writeStream.foreachBatch(write), checkpoint)
     return final_listings(spark, root, crawl_runs, field_labels)
 
 
+def counts_so_far(spark: SparkSession, root: str) -> DataFrame:
+    """Per crawl, the cards seen, accepted, without photos and rejected after the latest batch that touched it.
+
+    Reads only what finished batches stored under ``root``, so any session can follow a running load.
+    Before the first batch there are no rows.
+    """
+    nothing = spark.createDataFrame([], f"crawl_id bigint, {', '.join(f'{c} bigint' for c in COUNTS)}, counted_at timestamp")
+    stored = PageStore(spark, root).read("counts", nothing)
+    latest = F.max_by(F.struct(*COUNTS), F.struct("counted_at", "batch_id")).alias("latest")
+    return stored.groupBy("crawl_id").agg(latest).select("crawl_id", "latest.*")
+
+
 def final_listings(spark: SparkSession, root: str, crawl_runs: DataFrame, field_labels: DataFrame) -> DataFrame:
     """Accepted listings over every stored parsed page, by the batch rules."""
     records = spark.read.parquet(f"{root.rstrip('/')}/records").drop("load_id", "batch_id")

@@ -7,7 +7,7 @@ from estatemill.operators.extract import select_sections
 from estatemill.plans import history, ingest
 from estatemill.schema import ENVELOPE_SCHEMA, SECTIONS, TABLE_FIELDS, WIRE_FIELDS
 from estatemill.sources.tables import fresh_dir, read_table
-from estatemill.streaming import jobs, publish
+from estatemill.streaming import jobs, pages, publish
 from estatemill.streaming.alerts import log_price_alerts, standing_alerts
 
 
@@ -42,6 +42,21 @@ def test_every_batch_publishes_its_listings(spark, sf001):
     assert spark.read.parquet(topic).count() == len(messages)
 
 
+def test_counts_can_be_read_while_pages_arrive_in_any_order(spark, sf001):
+    captured, folder = read_table(spark, sf001, "crawl_pages"), fresh_dir(spark, "pages")
+    runs, labels = read_table(spark, sf001, "crawl_runs"), read_table(spark, sf001, "field_labels")
+    root, checkpoint = fresh_dir(spark, "page-store"), fresh_dir(spark, "checkpoint")
+    assert pages.counts_so_far(spark, root).count() == 0
+    seen = []
+    for kind in ("search", "detail"):  # cards come before the pages they link to
+        captured.filter(F.col("kind") == kind).coalesce(1).write.mode("append").parquet(folder)
+        listings = pages.stream_ingest_pages(spark, folder, runs, labels, root, checkpoint)
+        seen.append(sorted(map(tuple, pages.counts_so_far(spark, root).collect())))
+    assert sum(c[2] for c in seen[0]) == 0 < sum(c[1] for c in seen[0])
+    assert seen[1] == sorted(map(tuple, ingest.ingest_metrics(spark, sf001).collect()))
+    assert listings.count() == sum(c[2] for c in seen[1])
+
+
 def test_daily_load_leaves_the_newest_rows_in_the_named_table(spark, sf001):
     stored = read_table(spark, sf001, "properties_current")
     runs, labels = read_table(spark, sf001, "crawl_runs"), read_table(spark, sf001, "field_labels")
