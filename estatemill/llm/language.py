@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatemill.llm.batches import add_columns
-from estatemill.llm.sampling import labelled_sample, passages
-from estatemill.sources.tables import table_path
+from estatemill.llm.sampling import labelled_sample
+from estatemill.sources.tables import stored, table_path
 
 BUCKET_BITS = 14
 BYTES_AT_ONCE = 1 << 20
 UNKNOWN = "und"
 CLEARLY = 5  # more wrong than right predictions that a rejection needs
+SNIPPET_WORDS = 3
+LEVELS = 100  # of probability, at which wrong and right predictions are counted
 
 _NOT_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha() and not chr(b).isspace())
 _SPACES = bytes(32 if b < 128 and chr(b).isspace() else b for b in range(256))
@@ -44,6 +46,15 @@ def subword_buckets(text: str) -> list[np.ndarray]:
     return out
 
 
+def subword_shares(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that a whole text's subwords fall into, and the share of its subwords in each."""
+    counts = np.zeros(1 << BUCKET_BITS)
+    for buckets in subword_buckets(text):
+        counts += np.bincount(buckets, minlength=len(counts))
+    found = np.flatnonzero(counts)
+    return found.astype(np.int32), (counts[found] / max(counts.sum(), 1)).astype(np.float32)
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
@@ -72,52 +83,81 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def train(texts: list[str], languages: list[str], dim: int = 16, epochs: int = 12, rate: float = 0.5, batch: int = 32, seed: int = 7) -> LanguageModel:
-    """Fit on labelled texts; every fifth one only calibrates the rejection.
-
-    Those are tried in snippets of three words, where mistakes do happen.  A prediction is rejected
-    if its probability is one at which the snippets were wrong clearly more often than right.
-    """
+def train(texts: list[tuple[np.ndarray, np.ndarray]], languages: list[str], dim: int = 16, epochs: int = 12, rate: float = 0.5, batch: int = 32, seed: int = 7) -> LanguageModel:
+    """Fit on the subword shares of labelled texts."""
     names = sorted(set(languages))
     if not names:
         return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0)), np.zeros(0))
     rng = np.random.default_rng(seed)
     y = np.searchsorted(names, languages)
-    grams = [np.concatenate(subword_buckets(t)) for t in texts]
-    order = rng.permutation(len(texts))
-    held, fit = order[::5], np.delete(order, np.s_[::5]) if len(texts) > 5 else order
     table = rng.normal(0, 0.1, (1 << BUCKET_BITS, dim))
     layer, bias = rng.normal(0, 0.1, (dim, len(names))), np.zeros(len(names))
-    weight = 1 / np.maximum(np.bincount(y[fit], minlength=len(names)), 1)
-    weight *= len(fit) / len(names)
+    weight = len(texts) / len(names) / np.maximum(np.bincount(y, minlength=len(names)), 1)
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
-        for chosen in np.array_split(rng.permutation(fit), max(1, len(fit) // batch)):
-            sizes = np.array([len(grams[i]) for i in chosen])
-            buckets = np.concatenate([grams[i] for i in chosen])
-            mean = np.add.reduceat(table[buckets], np.r_[0, sizes.cumsum()[:-1]]) / sizes[:, None]
+        for chosen in np.array_split(rng.permutation(len(texts)), max(1, len(texts) // batch)):
+            sizes = np.array([len(texts[i][0]) for i in chosen])
+            buckets, shares = (np.concatenate([texts[i][part] for i in chosen]) for part in (0, 1))
+            mean = np.add.reduceat(table[buckets] * shares[:, None], np.r_[0, sizes.cumsum()[:-1]])
             error = _softmax(mean @ layer + bias)
             error[np.arange(len(chosen)), y[chosen]] -= 1
-            error *= weight[y[chosen], None] / len(chosen)
-            pull = (error @ layer.T) / sizes[:, None] * len(chosen)
-            layer -= step * mean.T @ error * len(chosen)
-            bias -= step * error.sum(axis=0)
-            np.add.at(table, buckets, -step * np.repeat(pull, sizes, axis=0) * 8)
-    model = LanguageModel(names, (table @ layer).astype(np.float32), bias)
-    snippets = [(" ".join(words[at : at + 3]), languages[i]) for i in held for words in [texts[i].split()] for at in range(0, len(words), 3)]
-    tried = sorted((p, name == truth) for snippet, truth in snippets for name, p in [model.predict(snippet)] if p > 0)
-    balance = np.cumsum([-1 if right else 1 for _, right in tried])
-    if len(balance) and balance.max() >= CLEARLY:
-        model.reject_below = tried[int(balance.argmax())][0]
-    return model
+            error *= weight[y[chosen], None]
+            pull = error @ layer.T
+            layer -= step * mean.T @ error
+            bias -= step * error.mean(axis=0)
+            np.add.at(table, buckets, -step * 8 * np.repeat(pull, sizes, axis=0) * shares[:, None])
+    return LanguageModel(names, (table @ layer).astype(np.float32), bias)
+
+
+def snippet_predictions(model: LanguageModel, text: str) -> list[int]:
+    """How many of a text's snippets are taken for each language, at each level of probability."""
+    counts, words = np.zeros((len(model.languages), LEVELS), int), text.split()
+    for at in range(0, len(words), SNIPPET_WORDS):
+        name, p = model.predict(" ".join(words[at : at + SNIPPET_WORDS]))
+        if p > 0:
+            counts[model.languages.index(name), min(int(p * LEVELS), LEVELS - 1)] += 1
+    return counts.ravel().tolist()
+
+
+def rejection_level(model: LanguageModel, held: DataFrame, text: str, lang: str) -> float:
+    """Probability below which predictions for snippets of ``held`` were wrong clearly more often than right."""
+    known = held.sparkSession.sparkContext.broadcast(vars(model))
+
+    def start():
+        judge = LanguageModel(**known.value)
+        return lambda texts: ([snippet_predictions(judge, t) for t in texts],)
 
+    counted = add_columns(held, text, "_counts array<long>", start, [lang]).select(lang, F.posexplode("_counts").alias("at", "n"))
+    balance = np.zeros(LEVELS)
+    for truth, at, n in counted.groupBy(lang, "at").agg(F.sum("n")).collect():
+        balance[at % LEVELS] += -n if model.languages[at // LEVELS] == truth else n
+    balance = balance.cumsum()
+    return float(balance.argmax() + 1) / LEVELS if balance.max() >= CLEARLY else 0.0
 
-def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id", docs_per_language: int = 300, passages_each: int = 3) -> LanguageModel:
-    """Train on passages of 25 words from a bounded sample of the rows with a language."""
-    chosen = labelled_sample(docs.filter(F.col(text).rlike(r"\p{L}")), lang, docs_per_language, doc_id)
-    rows = passages(chosen, text, passages_each, 25, [lang], doc_id).orderBy(F.xxhash64(text, lang)).collect()
-    rows = [r for r in rows if has_letter(r[text])]
-    return train([r[text] for r in rows], [r[lang] for r in rows])
+
+def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id", docs_per_language: int = 300) -> LanguageModel:
+    """Train on the whole texts of a bounded sample of the rows with a language.
+
+    A fifth of the sample only calibrates the rejection.  It is tried in snippets of three words, where
+    mistakes do happen.
+    """
+    chosen = labelled_sample(docs.filter(F.col(text).rlike(r"\p{L}")), lang, docs_per_language, doc_id).select(doc_id, text, lang)
+    chosen = stored(chosen, "language-sample")
+    held = F.pmod(F.xxhash64(doc_id, F.lit("calibrate")), F.lit(5)) == 0
+
+    def start():
+        def work(texts):
+            shares = [subword_shares(t) for t in texts]
+            return [b.tobytes() for b, _ in shares], [s.tobytes() for _, s in shares]
+
+        return work
+
+    # Texts of any length come down to one number per bucket.
+    rows = add_columns(chosen.filter(~held), text, "_buckets binary, _shares binary", start, [lang]).orderBy(F.xxhash64("_buckets", "_shares"), lang).collect()
+    model = train([(np.frombuffer(r["_buckets"], np.int32), np.frombuffer(r["_shares"], np.float32)) for r in rows], [r[lang] for r in rows])
+    if model.languages:
+        model.reject_below = rejection_level(model, chosen.filter(held), text, lang)
+    return model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:

@@ -19,13 +19,6 @@ def labelled_sample(rows: DataFrame, label: str, per_class: int, key: str = "doc
     return rows.filter(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) < share * (1 << 30))
 
 
-def passages(rows: DataFrame, text: str, each: int, words: int, keep: list[str], key: str = "doc_id") -> DataFrame:
-    """``each`` stretches of ``words`` words from hashed places of every text (all of a shorter one)."""
-    split = rows.select(*keep, key, F.split(F.trim(text), r"\s+").alias("_words"), F.explode(F.sequence(F.lit(1), F.lit(each))).alias("_n"))
-    start = F.pmod(F.xxhash64(key, "_n"), F.greatest(F.lit(1), F.size("_words") - words + 1)).cast("int") + 1
-    return split.select(*keep, F.array_join(F.slice("_words", start, words), " ").alias(text))
-
-
 def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, per_class: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``text`` and ``label`` of a bounded sample of documents, about ``per_class`` for each label.
 
