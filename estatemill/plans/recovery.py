@@ -58,7 +58,7 @@ def replay_rejected(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     The topic is parsed once.  Stored rows and accepted messages are merged as in any load, so a
     recovered sighting wins only where it is the newest.
     """
-    columns = ["topic", *ORDER_COLUMNS, *TABLE_FIELDS, "payload", "reject_reason"]
+    columns = ["topic", *ORDER_COLUMNS, *TABLE_FIELDS, "payload", "corrupt_record", "reject_reason"]
     messages = stored(classified(spark, data_dir).select(*columns), "classified-messages")
     replayed = stored(recovered_keys(messages), "replayed-messages")
     accepted, _ = split_rejects(messages)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from estatemill.plans import clusters, homes, market, properties, recovery
 from estatemill.plans.homes_sql import HOMES_SQL
-from estatemill.schema import PROPERTY_SCHEMA, TABLE_COLUMNS
+from estatemill.schema import ENVELOPE_SCHEMA, PROPERTY_SCHEMA, TABLE_COLUMNS
+from estatemill.sources.tables import fresh_dir
 from tests.oracle import duck, duck_rows, spark_rows
 
 JOBS = {
@@ -136,3 +137,12 @@ def test_replay_loads_recovered_sightings_and_keeps_the_rest_in_quarantine(spark
     before = {(r.APN, r.county) for r in properties.table_after_load(spark, f"{data_root}/odd").collect()}
     assert keys == before | recovered
     assert found["quarantine"].count() == sum(r.source is None for r in report)
+
+
+def test_replay_keeps_the_text_of_malformed_messages(spark):
+    data_dir, at = fresh_dir(spark, "replay-test"), dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    # A message made up for the test, deliberately cut off and with a byte that is no UTF-8.
+    spark.createDataFrame([(None, b'{"APN": "1\xff', "property_listings", 0, 0, at)], ENVELOPE_SCHEMA).write.parquet(f"{data_dir}/listing_messages.parquet")
+    _homes(spark, []).write.parquet(f"{data_dir}/properties_current.parquet")
+    quarantine = recovery.replay_rejected(spark, data_dir)["quarantine"].collect()
+    assert [(r.reject_reason, r.payload) for r in quarantine] == [("malformed_json", '{"APN": "1�')]
