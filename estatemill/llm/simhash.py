@@ -138,7 +138,8 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = 4) -> DataFrame:
             here = here & condition
         once = once | here
     close = (F.col("a.fingerprint") < F.col("b.fingerprint")) & (F.bit_count(differ) <= max_bits)
-    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & close & once)
+    # A fingerprint has up to 108 keys, which the planner can't know: it would take them for a small table and broadcast them.
+    pairs = a.join(b.hint("merge"), (F.col("a.key") == F.col("b.key")) & close & once)
     return pairs.select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b")).distinct()
 
 

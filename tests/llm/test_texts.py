@@ -59,6 +59,13 @@ def test_golay_keys_meet_at_up_to_two_bits():
         assert {*keys[0][used[rest[0]]]} & {*keys[1][used[rest[1]]]}
 
 
+def test_fingerprint_keys_are_never_broadcast(spark):
+    # A few fingerprints have far more keys than the planner expects.
+    links = simhash.fingerprint_links(spark.range(1000).withColumnRenamed("id", "fingerprint"))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_more_bits_than_the_keys_cover_are_refused(spark):
     with pytest.raises(ValueError):
         simhash.fingerprint_links(spark.createDataFrame([(1,)], "fingerprint long"), 6)
