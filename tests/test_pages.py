@@ -1,5 +1,7 @@
+import pyarrow as pa
+
 from estatemill.operators import extract as X
-from estatemill.operators.pages import extract_page
+from estatemill.operators.pages import extract_page, slices
 from estatemill.plans.ingest import page_outcomes
 from estatemill.schema import PAGE_SCHEMA
 
@@ -41,6 +43,19 @@ def test_cards_inside_results_only():
     assert cards[1]["price"] is None and cards[1]["href"] is None and cards[1]["card_pos"] == 2
 
 
+def test_pages_of_a_batch_are_handed_on_in_slices():
+    read = []
+
+    def batches():
+        for numbers in ([0, 1, 2, 3, 4], [], [5]):
+            read.append(numbers)
+            yield pa.record_batch({"n": pa.array(numbers, pa.int64())})
+
+    found = slices(batches(), 2)
+    assert next(found).column("n").to_pylist() == [0, 1] and len(read) == 1
+    assert [part.column("n").to_pylist() for part in found] == [[2, 3], [4], [5]]
+
+
 def test_gallery_and_sections():
     page = extract_page(DETAIL)
     assert page["raw_photos"] == ["p1.jpg", None, "", "p2.jpg", "p2.jpg"]
