@@ -44,6 +44,10 @@ def test_sessions_and_gaps_after_every_batch(spark):
             # Late sightings come up again and again; 72 and 720 hours are exactly the limits.
             new.append((offset, home, rnd.choice([0, 72, 144, 720, 792, rnd.randrange(2400), 600 * part])))
             seen.setdefault(home, []).append(new[-1][2])
+        for h in ([0, 1500], [700])[part]:  # what was a gap turns out to be a shorter one
+            offset += 1
+            new.append((offset, "q", h))
+            seen.setdefault("q", []).append(h)
         publish(spark, topic, part, new + rnd.sample(new, 3))  # some captured twice
         found = follow_sessions(spark, topic, "listings.test_sessions", session_root)
         want = {(h, *s) for h, times in seen.items() for s in plain_sessions(times, 72)}
