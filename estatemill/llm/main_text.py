@@ -7,16 +7,17 @@ articles of a host's pages are joined to streams, their suffixes are sorted, and
 agree in their first words and come from different pages are long repeated runs: boilerplate.  A
 block that such runs mostly cover is dropped, and the unique ones are kept.
 
-Notices and sign-up passages also stand inside articles.  Of each block there, some runs are looked
-up too, chosen by their hash so that equal blocks choose the same ones.  Blocks that different
-articles of a host repeat are dropped, unless they are most of the article: then it is another
-version of one, not boilerplate.
+Notices and sign-up passages also stand inside articles, so all runs of each block there are looked
+up too.  Blocks that different articles of a host repeat are dropped, unless they are most of the
+article: then it is another version of one, not boilerplate.
+
+Nearly all runs of articles are unique.  Shortened hashes of all runs, a few bytes each, are compared
+first; only runs whose short hash occurs again go on to the exact comparison.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -27,11 +28,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatemill.llm.batches import add_columns
-from estatemill.operators.pages import ship_by_value
+from estatemill.operators.pages import PAGES_AT_ONCE, ship_by_value, slices
 from estatemill.sources.tables import stored, table_path
 
 RUN_WORDS = 8
-ONE_RUN_IN = 16  # runs of a block in an article that are looked up, besides the one with the smallest hash
+RUNS_AT_ONCE = 1 << 22  # runs of a task that are sorted together
+BUCKETS = 1 << 14  # short hashes have 24 bits within a bucket
+SLOTS = 1 << 13  # bits of the filter per bucket, 16 MB in all; when it fills up, more runs are compared exactly and none is missed
 
 ARTICLE = {"article", "main"}
 NEVER = {"script", "style", "template", "noscript", "iframe", "svg", "math", "object", "canvas", "head", "title", "audio", "video"}
@@ -185,19 +188,16 @@ def page_blocks(html: str | None) -> list[tuple[str, str]]:
 
 
 def _taken_apart(html: str | None) -> dict:
-    texts, is_open, stream, owner, article, block = [], [], [], [], [], []
+    texts, is_open, stream, owner = [], [], [], []
     for place, text in page_blocks(html):
         if place != "around":
             texts.append(text)
             is_open.append(place == "open")
-        words = text.lower().split()
-        if place == "main":
-            article += words
-            block += [len(texts) - 1] * len(words)
-        else:
+        if place != "main":
+            words = text.lower().split()
             stream += [xxhash.xxh64_intdigest(w) - (1 << 63) for w in words]
             owner += [len(texts) - 1 if place == "open" else -1] * len(words)
-    return {"texts": texts, "is_open": is_open, "stream": stream, "owner": owner, "passages": chosen_runs(article, block)}
+    return {"texts": texts, "is_open": is_open, "stream": stream, "owner": owner}
 
 
 def runs(words: np.ndarray) -> np.ndarray:
@@ -211,26 +211,104 @@ def runs(words: np.ndarray) -> np.ndarray:
     return mixed.view(np.int64)
 
 
-def chosen_runs(words: list[str], block: list[int]) -> list[dict]:
-    """Different runs that stand for each block of an article, given the block of every word; none if it is shorter than a run."""
-    if len(words) < RUN_WORDS:
-        return []
-    found = runs(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64) ^ np.int64(-1 << 63))
-    first, last = np.array(block[: len(found)]), np.array(block[RUN_WORDS - 1 :])
-    found, block_of = found[first == last], first[first == last]
-    least = np.minimum.reduceat(found, np.flatnonzero(np.r_[True, block_of[1:] != block_of[:-1]])) if len(found) else found
-    chosen = {*zip(block_of[(often := found % ONE_RUN_IN == 0)].tolist(), found[often].tolist(), strict=True)}
-    chosen |= {*zip(dict.fromkeys(block_of.tolist()), least.tolist(), strict=True)}
-    size = Counter(i for i, _ in chosen)
-    return [{"run": run, "block": i, "of": size[i]} for i, run in chosen]
+def article_runs(pages: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each different run of every block of some articles: page and block it stands in, its hash, and how many the block has."""
+    blocks = [t.lower().split() for texts in pages for t in texts]
+    size = np.array([len(b) for b in blocks], np.int64)
+    page = np.repeat(np.arange(len(pages)), [len(texts) for texts in pages])
+    number = np.concatenate([*(np.arange(len(texts)) for texts in pages), np.empty(0, np.int64)])
+    found = runs(np.fromiter((xxhash.xxh64_intdigest(w) for b in blocks for w in b), np.uint64, size.sum()).view(np.int64) ^ np.int64(-1 << 63))
+    block = np.repeat(np.arange(len(blocks)), size)
+    inside = block[: len(found)] == block[RUN_WORDS - 1 :][: len(found)]
+    found, block = found[inside], block[: len(found)][inside]
+    order = np.lexsort((found, block))
+    found, block = found[order], block[order]
+    new = np.r_[True, (found[1:] != found[:-1]) | (block[1:] != block[:-1])][: len(found)]
+    found, block = found[new], block[new]
+    return page[block], number[block], found, np.bincount(block, minlength=len(blocks))[block]
+
+
+def short_hashes(host: np.ndarray, run: np.ndarray) -> np.ndarray:
+    """Bucket and 24 more bits of the hash of each run of a host."""
+    mixed = (run.view(np.uint64) ^ (host.view(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))) * np.uint64(0x9E3779B97F4A7C15)
+    return ((mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(26)).view(np.int64)
+
+
+def _packed(short: np.ndarray, page: np.ndarray) -> pa.RecordBatch:
+    """Short hashes by bucket, three bytes each; those that different pages have are there twice."""
+    order = np.argsort(short)
+    short, page = short[order], page[order]
+    first = np.flatnonzero(np.r_[True, short[1:] != short[:-1]])
+    short = np.repeat(short[first], 1 + (np.minimum.reduceat(page, first) < np.maximum.reduceat(page, first)))
+    ends = 3 * np.searchsorted(short >> 24, np.arange(BUCKETS + 1))
+    data = short.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :3].tobytes()
+    packed = pa.Array.from_buffers(pa.binary(), BUCKETS, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
+    rows = pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS, dtype=np.int32)), packed], names=["bucket", "short"])
+    return rows.filter(pa.array(ends[1:] > ends[:-1]))
+
+
+def _all_short_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Short hashes of all runs of pages (host, page, stream, article), packed."""
+    held, size = [], 0
+    for part in slices(batches, PAGES_AT_ONCE):
+        host, page = (part.column(i).to_numpy() for i in (0, 1))
+        around = [runs(np.array(s, np.int64)) for s in part.column(2).to_pylist()]
+        of, _, inside, _ = article_runs(part.column(3).to_pylist())
+        of = np.r_[np.repeat(np.arange(len(host)), [len(r) for r in around]), of]
+        held.append((short_hashes(host[of], np.concatenate([*around, inside])), page[of]))
+        size += len(of)
+        if size >= RUNS_AT_ONCE:
+            yield _packed(*map(np.concatenate, zip(*held)))
+            held, size = [], 0
+    if size:
+        yield _packed(*map(np.concatenate, zip(*held)))
+
+
+def _occur_again(rows: pa.Table) -> pa.Table:
+    """Per bucket the bits of the filter for short hashes that occur more than once."""
+    bucket = rows.column("bucket").to_numpy()
+    data = rows.column("short").to_pylist()
+    found = {}
+    for b in np.unique(bucket).tolist():
+        three = np.frombuffer(b"".join(data[i] for i in np.flatnonzero(bucket == b)), np.uint8).reshape(-1, 3).astype(np.int32)
+        short = np.sort(three[:, 0] | three[:, 1] << 8 | three[:, 2] << 16)
+        again = short[1:][short[1:] == short[:-1]]
+        if len(again):
+            bits = np.zeros(SLOTS, np.uint8)
+            bits[again % SLOTS] = 1
+            found[b] = np.packbits(bits, bitorder="little").tobytes()
+    return pa.table({"bucket": pa.array(found.keys(), pa.int32()), "bits": pa.array(found.values(), pa.binary())})
+
+
+def _possible_repeats(articles: DataFrame, found: DataFrame) -> DataFrame:
+    """Runs of ``articles`` that may occur on another page of ``found``; all that do are among them."""
+    pages = found.select("_host", "_page", "stream", F.when(F.col("settled"), F.col("texts")).otherwise(F.array()).alias("article"))
+    short = pages.mapInArrow(_all_short_hashes, "bucket int, short binary")
+    pieces = short.groupBy(F.shiftright("bucket", 2)).applyInArrow(_occur_again, "bucket int, bits binary").collect()
+    again = {r.bucket: bytes(r.bits) for r in pieces}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros((BUCKETS, SLOTS // 8), np.uint8)
+        for bucket, piece in again.items():
+            bits[bucket] = np.frombuffer(piece, np.uint8)
+        for part in slices(batches, PAGES_AT_ONCE):
+            row, host, page = (part.column(i).to_numpy() for i in (0, 1, 2))
+            of, block, found, size = article_runs(part.column(3).to_pylist())
+            short = short_hashes(host[of], found)
+            slot = short % SLOTS
+            may = (bits[short >> 24, slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+            of = of[may]
+            columns = [row[of], host[of], page[of], found[may], block[may].astype(np.int32), size[may].astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["_row", "host", "page", "run", "block", "of"])
+
+    return articles.select("_row", "_host", "_page", "texts").mapInArrow(run, "_row long, host long, page long, run long, block int, of int")
 
 
 def _sorted_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each different run of a batch of pages (host, page, stream, chosen runs) once, with its first and last page."""
+    """Each different run of a batch of pages (host, page, stream) once, with its first and last page."""
     for batch in batches:
         host, page = (batch.column(i).to_numpy() for i in (0, 1))
-        streams, chosen = (batch.column(i).to_pylist() for i in (2, 3))
-        found = [np.concatenate([runs(np.array(s, np.int64)), np.array(c, np.int64)]) for s, c in zip(streams, chosen, strict=True)]
+        found = [runs(np.array(s, np.int64)) for s in batch.column(2).to_pylist()]
         size = [len(f) for f in found]
         run, host, page = np.concatenate([*found, np.empty(0, np.int64)]), np.repeat(host, size), np.repeat(page, size)
         order = np.lexsort((page, run, host))
@@ -270,15 +348,15 @@ def extract_main_text(pages: DataFrame, keep: list[str], html: str = "html", url
     keep = [c for c in keep if c != "text"]
     host = F.xxhash64(F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[a-zA-Z]+://([^/?#:]*)", 1)))
     rows = pages.select(*keep, host.alias("_host"), F.monotonically_increasing_id().alias("_row"), F.col(html).alias("_html"))
-    shape = (
-        "_found struct<texts: array<string>, is_open: array<boolean>, stream: array<long>, owner: array<int>, "
-        "passages: array<struct<run: long, block: int, of: int>>>"
-    )
+    shape = "_found struct<texts: array<string>, is_open: array<boolean>, stream: array<long>, owner: array<int>>"
     found = add_columns(rows, "_html", shape, lambda: lambda htmls: ([_taken_apart(h) for h in htmls],), [*keep, "_host", "_row"])
     found = stored(found.select(*keep, "_host", "_row", "_found.*"), "page-blocks")
     settled = ~F.exists("is_open", lambda x: x)
     ship_by_value()
-    seen = found.select("_host", F.xxhash64("texts").alias("_page"), "stream", "passages.run").mapInArrow(_sorted_suffixes, "host long, run long, low long, high long")
+    pages = found.withColumns({"_page": F.xxhash64("texts"), "settled": settled})
+    possible = stored(_possible_repeats(pages.filter("settled"), pages), "possible-repeats")
+    around = pages.select("_host", "_page", "stream").mapInArrow(_sorted_suffixes, "host long, run long, low long, high long")
+    seen = around.unionByName(possible.select("host", "run", F.col("page").alias("low"), F.col("page").alias("high")))
     repeated = seen.groupBy("host", "run").agg(F.min("low").alias("low"), F.max("high").alias("high")).filter("low < high").select("host", "run")
     repeated = stored(repeated, "repeated-runs")
     own = found.filter(~settled).select("_row", "_host", "stream").mapInArrow(_own_runs, "row long, host long, run long, at int")
@@ -288,13 +366,12 @@ def extract_main_text(pages: DataFrame, keep: list[str], html: str = "html", url
     def join_unique():
         return lambda parts: (["\n\n".join(without_repeats(p["texts"], p["is_open"], p["owner"], p["starts"] or [])) for p in parts],)
 
-    return _articles(found.filter(settled), repeated, keep).unionByName(add_columns(unsettled, "_parts", "text string", join_unique, keep))
+    return _articles(found.filter(settled), possible, repeated, keep).unionByName(add_columns(unsettled, "_parts", "text string", join_unique, keep))
 
 
-def _articles(found: DataFrame, repeated: DataFrame, keep: list[str]) -> DataFrame:
-    """``keep`` and ``text`` of pages with an article, less the blocks of which half or more of the chosen runs are repeated."""
-    chosen = found.select("_row", F.col("_host").alias("host"), F.explode("passages").alias("_p")).select("_row", "host", "_p.*")
-    blocks = chosen.join(repeated, ["host", "run"], "left_semi").groupBy("_row", "block", "of").count().filter("2 * count >= of")
+def _articles(found: DataFrame, possible: DataFrame, repeated: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` and ``text`` of pages with an article, less the blocks of which half or more of the runs are repeated."""
+    blocks = possible.join(repeated, ["host", "run"], "left_semi").groupBy("_row", "block", "of").count().filter("2 * count >= of")
     # Stored, so that the join knows its size and moves no texts if it is small.
     blocks = stored(blocks.groupBy("_row").agg(F.collect_list("block").alias("repeats")), "repeated-blocks")
     own = F.filter("texts", lambda t, i: ~F.array_contains("repeats", i))

@@ -118,6 +118,21 @@ def test_articles_lose_what_other_articles_of_their_host_repeat(spark):
     assert story[0] in found[0] and found[3] == f"News\n\n{story[0]} corrected" and found[4] == notice
 
 
+def test_every_run_of_an_article_counts(spark):
+    def words(name, n):
+        return " ".join(f"{name}_{j}" for j in range(n))
+
+    # Two articles of each site share most of a block, and a smaller part of another one.
+    rows = [
+        (2 * h + i, f"http://h{h}.example/{i}", f"<article><p>{words(f'story{h}{i}', 90)}</p><p>{words(f'notice{h}', 30)} {words(f'more{h}{i}', 12)}</p>"
+         f"<p>{words(f'quote{h}', 12)} {words(f'own{h}{i}', 12)}</p></article>")
+        for h in range(20) for i in range(2)
+    ]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"), ["page_id"])
+    want = {2 * h + i: f"{words(f'story{h}{i}', 90)}\n\n{words(f'quote{h}', 12)} {words(f'own{h}{i}', 12)}" for h in range(20) for i in range(2)}
+    assert dict(map(tuple, found.collect())) == want
+
+
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, sf01):
     word = "the and of thing with hello world"
     rows = [*ODD, (None, word, "en", "a", 3, "s"), (None, word, "en", "a", 3, "s"), (7, "le la de que du pas une autre chose", "fr", "a", 3, "t")]
