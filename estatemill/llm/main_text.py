@@ -11,8 +11,9 @@ Notices and sign-up passages also stand inside articles, so all runs of each blo
 up too.  Blocks that different articles of a host repeat are dropped, unless they are most of the
 article: then it is another version of one, not boilerplate.
 
-Nearly all runs of articles are unique.  Shortened hashes of all runs, a few bytes each, are compared
-first; only runs whose short hash occurs again go on to the exact comparison.
+Nearly all runs of articles are unique.  Shortened hashes of all runs, less than two bytes each, are compared
+first; only runs whose short hash occurs again go on to the exact comparison.  An article that a host
+has several times is compared once.
 """
 
 from __future__ import annotations
@@ -33,8 +34,10 @@ from estatemill.sources.tables import stored, table_path
 
 RUN_WORDS = 8
 RUNS_AT_ONCE = 1 << 22  # runs of a task that are sorted together
-BUCKETS = 1 << 14  # short hashes have 24 bits within a bucket
-SLOTS = 1 << 13  # bits of the filter per bucket, 16 MB in all; when it fills up, more runs are compared exactly and none is missed
+BUCKET_BITS = 11
+SPARE_BITS = 7  # of a short hash, beyond those that number all runs: fewer than one in 100 unique runs share theirs with another
+SLOTS = 1 << 16  # bits of the filter per bucket, 16 MB in all; when it fills up, more runs are compared exactly and none is missed
+MOST_COPIED = 1 << 19  # articles with copies that are told to all tasks; copies of others are compared like any article
 
 ARTICLE = {"article", "main"}
 NEVER = {"script", "style", "template", "noscript", "iframe", "svg", "math", "object", "canvas", "head", "title", "audio", "video"}
@@ -228,80 +231,105 @@ def article_runs(pages: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.nda
     return page[block], number[block], found, np.bincount(block, minlength=len(blocks))[block]
 
 
-def short_hashes(host: np.ndarray, run: np.ndarray) -> np.ndarray:
-    """Bucket and 24 more bits of the hash of each run of a host."""
+def short_hashes(host: np.ndarray, run: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket of each run of a host, and ``bits`` more bits of its hash."""
     mixed = (run.view(np.uint64) ^ (host.view(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))) * np.uint64(0x9E3779B97F4A7C15)
-    return ((mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(26)).view(np.int64)
-
-
-def _packed(short: np.ndarray, page: np.ndarray) -> pa.RecordBatch:
-    """Short hashes by bucket, three bytes each; those that different pages have are there twice."""
-    order = np.argsort(short)
-    short, page = short[order], page[order]
-    first = np.flatnonzero(np.r_[True, short[1:] != short[:-1]])
-    short = np.repeat(short[first], 1 + (np.minimum.reduceat(page, first) < np.maximum.reduceat(page, first)))
-    ends = 3 * np.searchsorted(short >> 24, np.arange(BUCKETS + 1))
-    data = short.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :3].tobytes()
-    packed = pa.Array.from_buffers(pa.binary(), BUCKETS, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
-    rows = pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS, dtype=np.int32)), packed], names=["bucket", "short"])
-    return rows.filter(pa.array(ends[1:] > ends[:-1]))
-
-
-def _all_short_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Short hashes of all runs of pages (host, page, stream, article), packed."""
-    held, size = [], 0
-    for part in slices(batches, PAGES_AT_ONCE):
-        host, page = (part.column(i).to_numpy() for i in (0, 1))
-        around = [runs(np.array(s, np.int64)) for s in part.column(2).to_pylist()]
-        of, _, inside, _ = article_runs(part.column(3).to_pylist())
-        of = np.r_[np.repeat(np.arange(len(host)), [len(r) for r in around]), of]
-        held.append((short_hashes(host[of], np.concatenate([*around, inside])), page[of]))
-        size += len(of)
-        if size >= RUNS_AT_ONCE:
-            yield _packed(*map(np.concatenate, zip(*held)))
-            held, size = [], 0
-    if size:
-        yield _packed(*map(np.concatenate, zip(*held)))
-
-
-def _occur_again(rows: pa.Table) -> pa.Table:
-    """Per bucket the bits of the filter for short hashes that occur more than once."""
-    bucket = rows.column("bucket").to_numpy()
-    data = rows.column("short").to_pylist()
-    found = {}
-    for b in np.unique(bucket).tolist():
-        three = np.frombuffer(b"".join(data[i] for i in np.flatnonzero(bucket == b)), np.uint8).reshape(-1, 3).astype(np.int32)
-        short = np.sort(three[:, 0] | three[:, 1] << 8 | three[:, 2] << 16)
-        again = short[1:][short[1:] == short[:-1]]
-        if len(again):
-            bits = np.zeros(SLOTS, np.uint8)
-            bits[again % SLOTS] = 1
-            found[b] = np.packbits(bits, bitorder="little").tobytes()
-    return pa.table({"bucket": pa.array(found.keys(), pa.int32()), "bits": pa.array(found.values(), pa.binary())})
-
-
-def _possible_repeats(articles: DataFrame, found: DataFrame) -> DataFrame:
-    """Runs of ``articles`` that may occur on another page of ``found``; all that do are among them."""
-    pages = found.select("_host", "_page", "stream", F.when(F.col("settled"), F.col("texts")).otherwise(F.array()).alias("article"))
-    short = pages.mapInArrow(_all_short_hashes, "bucket int, short binary")
-    pieces = short.groupBy(F.shiftright("bucket", 2)).applyInArrow(_occur_again, "bucket int, bits binary").collect()
-    again = {r.bucket: bytes(r.bits) for r in pieces}
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - BUCKET_BITS - bits)
+    return (mixed >> np.uint64(bits)).view(np.int64), (mixed & np.uint64((1 << bits) - 1)).view(np.int64)
+
+
+def pack_sorted(values: np.ndarray, bits: int) -> bytes:
+    """Ascending numbers of ``bits`` bits: their upper parts as steps in a row of bits, the lower parts as they are."""
+    low = max(0, bits - BUCKET_BITS)
+    steps = np.zeros(len(values) + (1 << (bits - low)), np.uint8)
+    steps[(values >> low) + np.arange(len(values))] = 1
+    return np.packbits(np.concatenate([steps, (values[:, None] >> np.arange(low) & 1).astype(np.uint8).ravel()])).tobytes()
+
+
+def unpack_sorted(data: bytes, size: int, bits: int) -> np.ndarray:
+    low = max(0, bits - BUCKET_BITS)
+    found, ends = np.unpackbits(np.frombuffer(data, np.uint8)), size + (1 << (bits - low))
+    upper = np.flatnonzero(found[:ends]) - np.arange(size)
+    return upper << low | found[ends : ends + size * low].reshape(size, low) @ (1 << np.arange(low))
+
+
+def _packed(bucket: np.ndarray, short: np.ndarray, page: np.ndarray, bits: int) -> pa.RecordBatch:
+    """Short hashes by bucket; those that different pages have are there twice."""
+    whole = bucket << bits | short
+    order = np.argsort(whole)
+    whole, page = whole[order], page[order]
+    first = np.flatnonzero(np.r_[True, whole[1:] != whole[:-1]])
+    whole = np.repeat(whole[first], 1 + (np.minimum.reduceat(page, first) < np.maximum.reduceat(page, first)))
+    ends = np.searchsorted(whole >> bits, np.arange((1 << BUCKET_BITS) + 1))
+    filled = np.flatnonzero(np.diff(ends))
+    packed = [pack_sorted(whole[ends[b] : ends[b + 1]] & ((1 << bits) - 1), bits) for b in filled]
+    columns = [pa.array(filled.astype(np.int32)), pa.array(np.diff(ends)[filled].astype(np.int32)), pa.array(packed, pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, names=["bucket", "size", "short"])
+
+
+def _slots(short: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two bits of the filter that stand for a short hash."""
+    return short % SLOTS, (short * 0x9E3779B1 >> 16) % SLOTS
+
+
+def _possible_repeats(pages: DataFrame) -> DataFrame:
+    """Runs of the articles of ``pages`` that may occur on another page; all that do are among them."""
+    n_runs = pages.agg(F.sum(F.size("stream") + F.length(F.array_join("article", " ")) / 5)).first()[0] or 0
+    bits = max(BUCKET_BITS, int(n_runs).bit_length() + SPARE_BITS - BUCKET_BITS)
+
+    def all_short_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for part in slices(batches, PAGES_AT_ONCE):
+            host, page = (part.column(i).to_numpy() for i in (0, 1))
+            around = [runs(np.array(s, np.int64)) for s in part.column(2).to_pylist()]
+            of, _, inside, _ = article_runs(part.column(3).to_pylist())
+            of = np.r_[np.repeat(np.arange(len(host)), [len(r) for r in around]), of]
+            held.append((*short_hashes(host[of], np.concatenate([*around, inside]), bits), page[of]))
+            size += len(of)
+            if size >= RUNS_AT_ONCE:
+                yield _packed(*map(np.concatenate, zip(*held)), bits)
+                held, size = [], 0
+        if size:
+            yield _packed(*map(np.concatenate, zip(*held)), bits)
+
+    def occur_again(rows: pa.Table) -> pa.Table:
+        """The bits of the filter for a bucket's short hashes that occur more than once."""
+        parts = zip(rows.column("short").to_pylist(), rows.column("size").to_pylist())
+        short = np.sort(np.concatenate([unpack_sorted(data, size, bits) for data, size in parts]))
+        found = np.zeros(SLOTS, np.uint8)
+        for slot in _slots(short[1:][short[1:] == short[:-1]]):
+            found[slot] = 1
+        return pa.table({"bucket": rows.column("bucket")[:1], "bits": pa.array([np.packbits(found, bitorder="little").tobytes()], pa.binary())})
+
+    short = pages.select("_host", "_page", "stream", "article").mapInArrow(all_short_hashes, "bucket int, size int, short binary")
+    again = {r.bucket: bytes(r.bits) for r in short.groupBy("bucket").applyInArrow(occur_again, "bucket int, bits binary").collect()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros((BUCKETS, SLOTS // 8), np.uint8)
+        known = np.zeros((1 << BUCKET_BITS, SLOTS // 8), np.uint8)
         for bucket, piece in again.items():
-            bits[bucket] = np.frombuffer(piece, np.uint8)
+            known[bucket] = np.frombuffer(piece, np.uint8)
         for part in slices(batches, PAGES_AT_ONCE):
             row, host, page = (part.column(i).to_numpy() for i in (0, 1, 2))
             of, block, found, size = article_runs(part.column(3).to_pylist())
-            short = short_hashes(host[of], found)
-            slot = short % SLOTS
-            may = (bits[short >> 24, slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+            bucket, short = short_hashes(host[of], found, bits)
+            one, other = (known[bucket, slot >> 3] >> (slot & 7).astype(np.uint8) & 1 for slot in _slots(short))
+            may = (one & other).astype(bool)
             of = of[may]
             columns = [row[of], host[of], page[of], found[may], block[may].astype(np.int32), size[may].astype(np.int32)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["_row", "host", "page", "run", "block", "of"])
 
-    return articles.select("_row", "_host", "_page", "texts").mapInArrow(run, "_row long, host long, page long, run long, block int, of int")
+    articles = pages.filter(F.size("article") > 0).select("_row", "_host", "_page", "article")
+    return articles.mapInArrow(run, "_row long, host long, page long, run long, block int, of int")
+
+
+def _compared_once(pages: DataFrame) -> DataFrame:
+    """``pages`` with ``article``, the texts to compare: none for open pages and for further copies of an article of the host."""
+    copied = pages.filter("settled").groupBy("_host", "_page").agg(F.min("_row").alias("_first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    copied = stored(copied, "copied-articles")
+    told = copied.filter(F.pmod("_page", F.lit(1 + copied.count() // MOST_COPIED)) == 0)
+    is_first = F.col("_first").isNull() | (F.col("_first") == F.col("_row"))
+    article = F.when(F.col("settled") & is_first, F.col("texts")).otherwise(F.array())
+    return pages.join(F.broadcast(told), ["_host", "_page"], "left").select("_row", "_host", "_page", "stream", article.alias("article"))
 
 
 def _sorted_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -354,7 +382,7 @@ def extract_main_text(pages: DataFrame, keep: list[str], html: str = "html", url
     settled = ~F.exists("is_open", lambda x: x)
     ship_by_value()
     pages = found.withColumns({"_page": F.xxhash64("texts"), "settled": settled})
-    possible = stored(_possible_repeats(pages.filter("settled"), pages), "possible-repeats")
+    possible = stored(_possible_repeats(_compared_once(pages)), "possible-repeats")
     around = pages.select("_host", "_page", "stream").mapInArrow(_sorted_suffixes, "host long, run long, low long, high long")
     seen = around.unionByName(possible.select("host", "run", F.col("page").alias("low"), F.col("page").alias("high")))
     repeated = seen.groupBy("host", "run").agg(F.min("low").alias("low"), F.max("high").alias("high")).filter("low < high").select("host", "run")
@@ -366,18 +394,19 @@ def extract_main_text(pages: DataFrame, keep: list[str], html: str = "html", url
     def join_unique():
         return lambda parts: (["\n\n".join(without_repeats(p["texts"], p["is_open"], p["owner"], p["starts"] or [])) for p in parts],)
 
-    return _articles(found.filter(settled), possible, repeated, keep).unionByName(add_columns(unsettled, "_parts", "text string", join_unique, keep))
+    return _articles(pages.filter("settled"), possible, repeated, keep).unionByName(add_columns(unsettled, "_parts", "text string", join_unique, keep))
 
 
-def _articles(found: DataFrame, possible: DataFrame, repeated: DataFrame, keep: list[str]) -> DataFrame:
+def _articles(pages: DataFrame, possible: DataFrame, repeated: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` and ``text`` of pages with an article, less the blocks of which half or more of the runs are repeated."""
-    blocks = possible.join(repeated, ["host", "run"], "left_semi").groupBy("_row", "block", "of").count().filter("2 * count >= of")
+    blocks = possible.join(repeated, ["host", "run"], "left_semi").groupBy("_row", "host", "page", "block", "of").count().filter("2 * count >= of")
     # Stored, so that the join knows its size and moves no texts if it is small.
-    blocks = stored(blocks.groupBy("_row").agg(F.collect_list("block").alias("repeats")), "repeated-blocks")
+    blocks = blocks.groupBy(F.col("host").alias("_host"), F.col("page").alias("_page")).agg(F.collect_set("block").alias("repeats"))
+    blocks = stored(blocks, "repeated-blocks")
     own = F.filter("texts", lambda t, i: ~F.array_contains("repeats", i))
     is_most = 2 * F.length(F.array_join(own, "")) >= F.length(F.array_join("texts", ""))
     text = F.when(F.col("repeats").isNotNull() & is_most, own).otherwise(F.col("texts"))
-    return found.join(blocks, "_row", "left").select(*keep, F.array_join(text, "\n\n").alias("text"))
+    return pages.join(blocks, ["_host", "_page"], "left").select(*keep, F.array_join(text, "\n\n").alias("text"))
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,6 +133,31 @@ def test_every_run_of_an_article_counts(spark):
     assert dict(map(tuple, found.collect())) == want
 
 
+def test_short_hashes_of_runs_take_less_than_two_bytes():
+    values = np.sort(np.random.default_rng(1).integers(0, 1 << 21, 1800))
+    packed = main_text.pack_sorted(values, 21)
+    assert len(packed) < 2 * len(values)
+    assert main_text.unpack_sorted(packed, len(values), 21).tolist() == values.tolist()
+    assert main_text.unpack_sorted(main_text.pack_sorted(values[:0], 11), 0, 11).tolist() == []
+
+
+def test_copies_of_an_article_are_compared_once_and_cut_alike(spark):
+    def words(name, n):
+        return " ".join(f"{name}_{j}" for j in range(n))
+
+    pages = [f"<article><p>{words(f'story{i}', 60)}</p><p>{words('notice', 20)}</p></article>" for i in range(2)]
+    rows = [(i, f"http://h.example/{i}", pages[i % 2] if i < 40 else f"<article><p>{words('alone', 80)}</p></article>") for i in range(60)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(6)
+    found = dict(map(tuple, main_text.extract_main_text(pages, ["page_id"]).collect()))
+    assert found == {i: words(f"story{i % 2}", 60) if i < 40 else words("alone", 80) for i in range(60)}
+
+    shape = "_row long, _host long, _page long, settled boolean, texts array<string>, stream array<long>"
+    copies = [(i, 1, 7, True, [words("alone", 80)], []) for i in range(20)] + [(20, 1, 8, True, [words("other", 80)], [])]
+    compared = main_text._compared_once(spark.createDataFrame(copies, shape).repartition(4))
+    assert sorted(r["_row"] for r in compared.collect() if r["article"]) == [0, 20]
+    assert main_text._possible_repeats(compared).count() == 0
+
+
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, sf01):
     word = "the and of thing with hello world"
     rows = [*ODD, (None, word, "en", "a", 3, "s"), (None, word, "en", "a", 3, "s"), (7, "le la de que du pas une autre chose", "fr", "a", 3, "t")]
