@@ -156,6 +156,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
     marked = stored(add_fingerprints(docs, shingle_words, text, keep=[doc_id]), "fingerprints")
     first = stored(marked.groupBy("fingerprint").agg(F.min(doc_id).alias("first")), "distinct-fingerprints")
     linked = connected_components(stored(fingerprint_links(first, max_bits), "links"))
+    # Files of ids and fingerprints are several times smaller than their rows in memory, so the planner would broadcast large tables.
+    first, marked = first.hint("merge"), marked.hint("merge")
     named = first.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint")
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
     renamed = stored(named.join(smallest, "component").select("fingerprint", "component_id"), "components")

@@ -66,6 +66,14 @@ def test_fingerprint_keys_are_never_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_tables_with_a_row_per_document_are_never_broadcast(spark):
+    rows = spark.range(200).selectExpr("id AS doc_id", "concat_ws(' ', sequence(id, id + 9)) AS text")
+    found = simhash.near_duplicates(rows)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
+    assert found.count() == 200
+
+
 def test_more_bits_than_the_keys_cover_are_refused(spark):
     with pytest.raises(ValueError):
         simhash.fingerprint_links(spark.createDataFrame([(1,)], "fingerprint long"), 6)
